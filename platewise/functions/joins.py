@@ -1,0 +1,22 @@
+"""Joins to dimension tables with a checked broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from platewise.functions.constants import MAX_BROADCAST_ROWS
+
+
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def bounded_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``dim`` for broadcast only when its row count is proven small.
+
+    Beyond the bound the dimension is shuffle-joined; adaptive execution then
+    splits a skewed key of the large side.
+    """
+    return F.broadcast(dim) if has_at_most(dim, max_rows) else dim
