@@ -102,7 +102,8 @@ def subject_universe(*frames: DataFrame) -> DataFrame:
 
 
 def daily_totals(meal_days: DataFrame, columns: Sequence[str],
-                 on_plan: bool = False, extra_aggs: Sequence = ()) -> DataFrame:
+                 on_plan: bool = False, extra_aggs: Sequence = (),
+                 extra_columns: Sequence[str] | None = None) -> DataFrame:
     """Per ``(subject_id, day)``: ``meals`` and the sum of each column.
 
     The rows are shuffled once, on ``(subject_id, day)``; de-duplication by
@@ -111,7 +112,9 @@ def daily_totals(meal_days: DataFrame, columns: Sequence[str],
     """
     cols = list(columns)
     carry = cols + (["is_on_plan"] if on_plan else [])
-    extra_cols = [c for c in ("meal_time",) if extra_aggs]
+    if extra_columns is None:
+        extra_columns = ["meal_time"] if extra_aggs else []
+    extra_cols = [c for c in extra_columns if c not in carry]
     once = (meal_days.select("subject_id", "day", "meal_id", *carry, *extra_cols)
             .repartition("subject_id", "day")
             .groupBy("subject_id", "day", "meal_id")
