@@ -174,13 +174,20 @@ def catalog_keys(exercises: DataFrame) -> DataFrame:
         F.struct("exercise_id", "name", "muscle_group", "equipment"), "exercise_id").alias("c"))
 
 
-def resolve_exercises(workout_logs: DataFrame, exercises: DataFrame) -> DataFrame:
-    """Map every entry name (lower-cased) to a catalog id, creating one entry per unseen name."""
+def first_entries(workout_logs: DataFrame) -> DataFrame:
+    """Per name key, the first entry by arrival, log id and list position."""
     entries = exercise_entries(workout_logs)
     first = entries.groupBy("name_key").agg(F.min_by(
         F.struct(F.col("entry_name").alias("name"), F.col("e.grupo_muscular").alias("muscle_group"),
-                 F.col("e.equipamento").alias("equipment")),
+                 F.col("e.equipamento").alias("equipment"),
+                 F.col("received_at").alias("first_received_at"),
+                 F.col("log_id").alias("first_log_id"), F.col("exercise_pos").alias("first_pos")),
         F.struct("received_at", "log_id", "exercise_pos")).alias("f"))
+    return first.select("name_key", "f.*")
+
+
+def resolve_names(first: DataFrame, exercises: DataFrame) -> DataFrame:
+    """Catalog id for each first-seen name key; new keys get a stable new id."""
     known = bounded_broadcast(catalog_keys(exercises))
     out = first.join(known, "name_key", "left")
     is_new = F.col("c").isNull()
@@ -189,9 +196,22 @@ def resolve_exercises(workout_logs: DataFrame, exercises: DataFrame) -> DataFram
         F.when(is_new, new_exercise_id(F.col("name_key"))).otherwise(F.col("c.exercise_id"))
         .alias("exercise_id"),
         is_new.alias("is_new"),
-        F.when(is_new, F.col("f.name")).otherwise(F.col("c.name")).alias("name"),
-        F.when(is_new, F.col("f.muscle_group")).otherwise(F.col("c.muscle_group")).alias("muscle_group"),
-        F.when(is_new, F.col("f.equipment")).otherwise(F.col("c.equipment")).alias("equipment"))
+        F.when(is_new, F.col("name")).otherwise(F.col("c.name")).alias("name"),
+        F.when(is_new, F.col("muscle_group")).otherwise(F.col("c.muscle_group")).alias("muscle_group"),
+        F.when(is_new, F.col("equipment")).otherwise(F.col("c.equipment")).alias("equipment"),
+        "first_received_at", "first_log_id", "first_pos")
+
+
+RESOLVED_COLUMNS = ["name_key", "exercise_id", "is_new", "name", "muscle_group", "equipment"]
+
+
+def resolve_exercises(workout_logs: DataFrame, exercises: DataFrame) -> DataFrame:
+    """Map every entry name (lower-cased) to a catalog id, creating one entry per unseen name.
+
+    Known keys take the lowest catalog id with that key (inactive entries
+    included); unseen keys get a stable new id and the first entry's details.
+    """
+    return resolve_names(first_entries(workout_logs), exercises).select(*RESOLVED_COLUMNS)
 
 
 def flatten_sets(workout_logs: DataFrame, exercises: DataFrame,
@@ -217,8 +237,7 @@ def ingest_workouts(workout_logs: DataFrame, subjects: DataFrame) -> DataFrame:
     logs = with_zone(workout_logs, subjects)
     skipped = F.coalesce(F.col("skipped"), F.lit(False))
     exercises = F.coalesce(F.col("exercises"), F.array())
-    n_sets = F.aggregate(exercises, F.lit(0),
-                         lambda acc, e: acc + F.coalesce(F.size(e["series"]), F.lit(0)))
+    n_sets = F.coalesce(F.size(F.flatten(F.array_compact(F.col("exercises.series")))), F.lit(0))
     return logs.select(
         F.col("log_id").alias("workout_id"), "subject_id",
         F.coalesce(F.col("workout_date"), local_date(F.col("received_at"), F.col("zone")))
