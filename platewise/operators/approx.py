@@ -10,8 +10,9 @@ from platewise.operators.meals import daily_totals, meals_on_days
 
 # Relative accuracy parameter of percentile_approx: rank error about 1/ACCURACY of the group.
 QUANTILE_ACCURACY = 10_000
-# Relative standard deviation of the distinct-count sketch (HyperLogLog++).
-DISTINCT_RSD = 0.005
+# Relative standard deviation asked of the distinct-count sketch (HyperLogLog++): 2^15
+# registers, a standard error of about 0.6%.
+DISTINCT_RSD = 0.007
 
 
 def approx_calorie_quantiles(meals: DataFrame, subjects: DataFrame,
@@ -33,11 +34,19 @@ def approx_calorie_quantiles(meals: DataFrame, subjects: DataFrame,
 
 
 def approx_active_subjects(meals: DataFrame) -> DataFrame:
-    """Per UTC month of logging: exact distinct meals, approximate distinct subjects."""
+    """Per UTC month of logging: exact distinct meals, approximate distinct subjects.
+
+    The exact count and the sketch run as two aggregates joined on the month:
+    combined in one aggregate, Spark would copy every row once per distinct
+    aggregate and update a full sketch for each copy.
+    """
     month = F.trunc(F.to_date(wall_clock(F.col("logged_at"), F.lit("UTC"))), "month")
-    return meals.groupBy(month.alias("month_start")).agg(
-        F.count_distinct("meal_id").alias("meals"),
+    keyed = meals.select(month.alias("month_start"), "meal_id", "subject_id")
+    exact = keyed.select("month_start", "meal_id").distinct().groupBy("month_start").agg(
+        F.count(F.lit(1)).alias("meals"))
+    sketch = keyed.groupBy("month_start").agg(
         F.approx_count_distinct("subject_id", DISTINCT_RSD).alias("active_subjects"))
+    return exact.join(sketch, "month_start").select("month_start", "meals", "active_subjects")
 
 
 def description_key(text) -> F.Column:
