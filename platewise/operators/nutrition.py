@@ -238,7 +238,7 @@ def weekday_weekend(meals: DataFrame, subjects: DataFrame, as_of, weeks: int = 2
     for side, cond in (("wd", ~F.col("weekend")), ("we", F.col("weekend"))):
         aggs.append(F.count_if(cond).cast("int").alias(f"{side}_days"))
         for c in cols:
-            aggs.append(F.avg(F.when(cond, F.col(c))).cast("double").alias(f"{side}_{c}"))
+            aggs.append(F.avg(F.when(cond, F.col(c).cast("double"))).alias(f"{side}_{c}"))
     out = totals.groupBy("subject_id").agg(*aggs)
     gap = F.when((F.col("wd_days") > 0) & (F.col("we_days") > 0),
                  F.lit(100.0) * (F.col("we_calories") - F.col("wd_calories"))
@@ -251,10 +251,10 @@ def weekly_retrospective(daily_summaries: DataFrame) -> DataFrame:
     df = daily_summaries.withColumn("week_end", F.date_add(week_start(F.col("summary_date")), 6))
     out = df.groupBy("subject_id", "week_end").agg(
         F.count(F.lit(1)).cast("int").alias("days_present"),
-        F.avg(F.coalesce(F.col("total_calories"), F.lit(0))).cast("double").alias("mean_calories"),
-        F.avg(F.coalesce(F.col("total_protein_g"), F.lit(0))).cast("double").alias("mean_protein_g"),
+        F.avg(F.coalesce(F.col("total_calories"), F.lit(0)).cast("double")).alias("mean_calories"),
+        F.avg(F.coalesce(F.col("total_protein_g"), F.lit(0)).cast("double")).alias("mean_protein_g"),
         F.count_if(F.col("trained")).cast("int").alias("days_trained"),
-        F.avg(F.coalesce(F.col("adherence_pct"), F.lit(0))).cast("double").alias("mean_adherence_pct"))
+        F.avg(F.coalesce(F.col("adherence_pct"), F.lit(0)).cast("double")).alias("mean_adherence_pct"))
     return out.select("subject_id", "week_end", "days_present", "mean_calories",
                       pct_of(F.col("mean_calories"), DAILY_TARGETS["calories"]).alias("pct_calories"),
                       "mean_protein_g", "days_trained", "mean_adherence_pct")

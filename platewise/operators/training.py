@@ -186,7 +186,7 @@ def weekly_training_load(workouts: DataFrame, workout_sets: DataFrame) -> DataFr
         .groupBy("subject_id", "week_start").agg(
             F.count(F.lit(1)).alias("sets"),
             F.sum(F.col("weight_kg") * F.col("reps")).alias("volume"),
-            F.avg("rpe").alias("mean_rpe"))
+            F.avg(F.col("rpe").cast("double")).alias("mean_rpe"))
     out = sessions.join(lifted, ["subject_id", "week_start"], "left")
     return out.select(
         "subject_id", "week_start", F.col("sessions").cast("long"),

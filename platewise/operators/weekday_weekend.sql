@@ -13,17 +13,17 @@ WITH m AS (
 ), a AS (
     SELECT subject_id,
            CAST(count(*) FILTER (WHERE NOT weekend) AS INTEGER) AS wd_days,
-           CAST(avg(calories) FILTER (WHERE NOT weekend) AS DOUBLE) AS wd_calories,
-           CAST(avg(protein_g) FILTER (WHERE NOT weekend) AS DOUBLE) AS wd_protein_g,
-           CAST(avg(carbs_g) FILTER (WHERE NOT weekend) AS DOUBLE) AS wd_carbs_g,
-           CAST(avg(fat_g) FILTER (WHERE NOT weekend) AS DOUBLE) AS wd_fat_g,
-           CAST(avg(sodium_mg) FILTER (WHERE NOT weekend) AS DOUBLE) AS wd_sodium_mg,
+           CAST(avg(CAST(calories AS DOUBLE)) FILTER (WHERE NOT weekend) AS DOUBLE) AS wd_calories,
+           CAST(avg(CAST(protein_g AS DOUBLE)) FILTER (WHERE NOT weekend) AS DOUBLE) AS wd_protein_g,
+           avg(CAST(carbs_g AS DOUBLE)) FILTER (WHERE NOT weekend) AS wd_carbs_g,
+           avg(CAST(fat_g AS DOUBLE)) FILTER (WHERE NOT weekend) AS wd_fat_g,
+           avg(CAST(sodium_mg AS DOUBLE)) FILTER (WHERE NOT weekend) AS wd_sodium_mg,
            CAST(count(*) FILTER (WHERE weekend) AS INTEGER) AS we_days,
-           CAST(avg(calories) FILTER (WHERE weekend) AS DOUBLE) AS we_calories,
-           CAST(avg(protein_g) FILTER (WHERE weekend) AS DOUBLE) AS we_protein_g,
-           CAST(avg(carbs_g) FILTER (WHERE weekend) AS DOUBLE) AS we_carbs_g,
-           CAST(avg(fat_g) FILTER (WHERE weekend) AS DOUBLE) AS we_fat_g,
-           CAST(avg(sodium_mg) FILTER (WHERE weekend) AS DOUBLE) AS we_sodium_mg
+           CAST(avg(CAST(calories AS DOUBLE)) FILTER (WHERE weekend) AS DOUBLE) AS we_calories,
+           CAST(avg(CAST(protein_g AS DOUBLE)) FILTER (WHERE weekend) AS DOUBLE) AS we_protein_g,
+           avg(CAST(carbs_g AS DOUBLE)) FILTER (WHERE weekend) AS we_carbs_g,
+           avg(CAST(fat_g AS DOUBLE)) FILTER (WHERE weekend) AS we_fat_g,
+           avg(CAST(sodium_mg AS DOUBLE)) FILTER (WHERE weekend) AS we_sodium_mg
     FROM t GROUP BY subject_id
 )
 SELECT *, CASE WHEN wd_days > 0 AND we_days > 0
