@@ -59,10 +59,20 @@ def _meal_row(meal_time) -> list:
     return cols
 
 
+def stored_among(ids: DataFrame, meals: DataFrame) -> DataFrame:
+    """The ``meal_id`` values of ``ids`` that are already stored.
+
+    The stored ids are filtered by a checked broadcast of the (batch-sized)
+    ids, so the stored table is scanned but never shuffled.
+    """
+    wanted = bounded_broadcast(ids.select("meal_id").distinct())
+    return meals.select("meal_id").join(wanted, "meal_id", "left_semi").distinct()
+
+
 def classify_meal_adds(changes: DataFrame, subjects: DataFrame, meals: DataFrame) -> DataFrame:
     """Each distinct ``add`` call not already stored, as a meal row plus its reject reasons."""
     adds = changes.filter(F.col("op") == "add").dropDuplicates(["change_id"])
-    adds = adds.join(meals.select("meal_id"), "meal_id", "left_anti")
+    adds = adds.join(stored_among(adds.select("meal_id"), meals), "meal_id", "left_anti")
     adds = parsed_changes(with_zone(adds, subjects))
     reasons = F.array_compact(F.array(
         F.when(~F.col("time_readable"), F.lit("unreadable_time")),
@@ -89,8 +99,9 @@ def rejected_meal_adds(changes: DataFrame, subjects: DataFrame, meals: DataFrame
 def _patches(changes: DataFrame, meals: DataFrame, subjects: DataFrame) -> DataFrame:
     """Distinct patch calls with their parsed fields, in the zone of the targeted meal's subject."""
     patches = changes.filter(F.col("op") == "patch").dropDuplicates(["change_id"])
-    owners = distinct_meals(meals.select("meal_id", "subject_id")).withColumnRenamed(
-        "subject_id", "meal_subject")
+    targeted = bounded_broadcast(patches.select("meal_id").distinct())
+    owners = distinct_meals(meals.select("meal_id", "subject_id").join(targeted, "meal_id", "left_semi")) \
+        .withColumnRenamed("subject_id", "meal_subject")
     found = patches.join(owners, "meal_id", "left")
     found = with_zone(found, subjects, subject_col="meal_subject")
     fields = sum((F.col(c).isNotNull().cast("int") for c in EDITABLE), F.lit(0))

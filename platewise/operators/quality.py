@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from platewise.functions.joins import bounded_broadcast
+
 # First column (row id) of each checked table.
 ROW_ID = {
     "subjects": "subject_id", "exercises": "exercise_id", "meals": "meal_id",
@@ -39,6 +41,7 @@ def _issues(table: str, rows: DataFrame, reason: str) -> DataFrame:
 def validate_tables(tables: dict[str, DataFrame]) -> DataFrame:
     """Every offending row as ``(table_name, row_id, reason)``, once per reason."""
     found = []
+    subject_ids = bounded_broadcast(tables["subjects"].select("subject_id").distinct())
     for name, df in tables.items():
         rid = ROW_ID[name]
         dup = df.groupBy(rid).count().filter(F.col("count") > 1)
@@ -49,7 +52,7 @@ def validate_tables(tables: dict[str, DataFrame]) -> DataFrame:
                               [F.coalesce(F.length(c) > n, F.lit(False)) for c, n in limits.items()])
             found.append(_issues(name, df.filter(too_long), "too_long"))
         if name in SUBJECT_TABLES:
-            unknown = df.join(tables["subjects"].select("subject_id"), "subject_id", "left_anti")
+            unknown = df.join(subject_ids, "subject_id", "left_anti")
             found.append(_issues(name, unknown, "unknown_subject"))
     summaries = tables["daily_summaries"]
     shared = summaries.groupBy("subject_id", "summary_date").agg(
