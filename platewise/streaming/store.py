@@ -22,6 +22,9 @@ def epoch_path(base: str, epoch_id: int) -> str:
 
 def write_epoch(df: DataFrame, base: str, epoch_id: int,
                 partition_by: Sequence[str] | None = None) -> None:
+    if partition_by:
+        # One task per partition value, so each epoch writes one file per value.
+        df = df.repartition(*partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
