@@ -86,6 +86,17 @@ def distinct_meals(meals: DataFrame) -> DataFrame:
     return meals.dropDuplicates(["meal_id"])
 
 
+def distinct_meals_on_days(meal_days: DataFrame) -> DataFrame:
+    """One row per meal of a ``day``-keyed frame, partitioned by ``(subject_id, day)``.
+
+    Copies of a meal share subject and day, so de-duplicating within that
+    partitioning is exact, and later windows or aggregates on
+    ``(subject_id, day)`` reuse it without another shuffle.
+    """
+    return (meal_days.repartition("subject_id", "day")
+            .dropDuplicates(["subject_id", "day", "meal_id"]))
+
+
 def normalize_meals(meals: DataFrame, subjects: DataFrame) -> DataFrame:
     """Every meal once, all stored columns unchanged, plus effective and strict local day."""
     df = with_meal_days(distinct_meals(meals), subjects)

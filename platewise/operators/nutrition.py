@@ -20,7 +20,7 @@ from platewise.functions.numeric import pct_of
 from platewise.functions.time import as_date, hours_between, wall_clock, week_start
 from platewise.functions.windows import row_number_within
 from platewise.operators.meals import (
-    calendar, daily_totals, distinct_meals, meals_on_days, subject_universe)
+    calendar, daily_totals, distinct_meals, distinct_meals_on_days, meals_on_days, subject_universe)
 
 MACROS = ["calories", "protein_g", "carbs_g", "fat_g", "fiber_g"]
 MICROS_NO_SODIUM = ["calcium_mg", "iron_mg", "magnesium_mg", "potassium_mg", "vitamin_c_mg",
@@ -125,7 +125,8 @@ def daily_summary(meals: DataFrame, day_notes: DataFrame, subjects: DataFrame,
 def list_meals(meals: DataFrame, subjects: DataFrame, start, end) -> DataFrame:
     """Meals whose strict day is in [start, end], with local time and a per-subject rank."""
     days = meals_on_days(meals, subjects, start, end, strict=True)
-    once = distinct_meals(days).withColumn("local_time", wall_clock(F.col("meal_time"), F.col("zone")))
+    once = distinct_meals_on_days(days).withColumn(
+        "local_time", wall_clock(F.col("meal_time"), F.col("zone")))
     ranked = row_number_within(once, ["subject_id"], "day", [F.col("meal_time"), F.col("meal_id")])
     return ranked.select(
         "subject_id", "meal_id", F.col("day").alias("strict_day"), "local_time", "rank",
@@ -169,7 +170,8 @@ def protein_distribution(meals: DataFrame, subjects: DataFrame, start, end) -> D
     30 g or more, and the longest wall-clock gap between 06:00, those meals and 23:59."""
     days = meals_on_days(meals, subjects, start, end, strict=True,
                          columns=["protein_g", "meal_type"])
-    once = distinct_meals(days).withColumn("local_time", wall_clock(F.col("meal_time"), F.col("zone")))
+    once = distinct_meals_on_days(days).withColumn(
+        "local_time", wall_clock(F.col("meal_time"), F.col("zone")))
     qualifies = F.coalesce(F.col("protein_g") > PROTEIN_MEAL_MIN_G, F.lit(False))
     day_end = 23 + 59 / 60
     q = once.filter(qualifies).withColumn("h", _clock_hours(F.col("local_time")))
@@ -307,7 +309,8 @@ def logging_streaks(meals: DataFrame, subjects: DataFrame) -> DataFrame:
 def late_entries(meals: DataFrame, subjects: DataFrame) -> DataFrame:
     """Per subject and strict day with a meal logged over 24 h late: late, early and worst delay."""
     df = meals_on_days(meals, subjects, strict=True, columns=[])
-    once = distinct_meals(df).withColumn("delay_h", hours_between(F.col("logged_at"), F.col("meal_time")))
+    once = distinct_meals_on_days(df).withColumn(
+        "delay_h", hours_between(F.col("logged_at"), F.col("meal_time")))
     out = once.groupBy("subject_id", "day").agg(
         F.count_if(F.col("delay_h") > 24).cast("int").alias("late_meals"),
         F.count_if(F.col("delay_h") < 0).cast("int").alias("early_meals"),
