@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 
 def decimal_half_up(value: Column, type_text: str) -> Column:
-    """Round a number half up into ``decimal(p,s)``; NULL when it does not fit."""
+    """Round a number half up into ``decimal(p,s)``; NULL when it does not fit.
+
+    Casting a double goes through its shortest decimal text, so 2.675 rounds to 2.68.
+    """
     return value.try_cast(type_text)
 
 

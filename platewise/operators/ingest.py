@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from platewise.functions.constants import DEFAULT_PLAN
 from platewise.functions.joins import bounded_broadcast
+from platewise.functions.numeric import decimal_half_up, fits
 from platewise.functions.parsing import parse_time_text
 from platewise.functions.time import local_date
 from platewise.operators.meals import distinct_meals, with_zone
@@ -25,13 +26,13 @@ TEXT_LIMITS = {"meal_type": 50, "cooking_state": 20, "portion_basis": 20}
 
 
 def _rounded(col: str):
-    return F.col(col).try_cast(NUMBER_TYPES[col])
+    return decimal_half_up(F.col(col), NUMBER_TYPES[col])
 
 
 def _numbers_fit():
     cond = F.lit(True)
     for c in NUMBER_COLUMNS:
-        cond = cond & (F.col(c).isNull() | _rounded(c).isNotNull())
+        cond = cond & fits(F.col(c), _rounded(c))
     return cond
 
 
@@ -238,8 +239,8 @@ def flatten_sets(workout_logs: DataFrame, exercises: DataFrame,
         F.col("log_id").alias("workout_id"), F.col("exercise_pos").cast("int"),
         (F.col("spos") + 1).cast("int").alias("set_number"),
         F.col("entry_name").alias("exercise_name"), "exercise_id",
-        F.col("s.reps").alias("reps"), F.col("s.carga_kg").try_cast("decimal(6,2)").alias("weight_kg"),
-        F.col("s.rpe").try_cast("decimal(3,1)").alias("rpe"), F.col("s.notas").alias("notes"),
+        F.col("s.reps").alias("reps"), decimal_half_up(F.col("s.carga_kg"), "decimal(6,2)").alias("weight_kg"),
+        decimal_half_up(F.col("s.rpe"), "decimal(3,1)").alias("rpe"), F.col("s.notas").alias("notes"),
         (alt.isNotNull() & (alt != "")).alias("is_alternative"), alt.alias("alternative_for"))
 
 

@@ -142,8 +142,3 @@ def calendar(subject_ids: DataFrame, start, end) -> DataFrame:
     return subject_ids.select(
         "subject_id",
         F.explode(F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date"))).alias("day"))
-
-
-def local_time_columns(df: DataFrame) -> DataFrame:
-    """Add ``local_time``: meal_time on the subject's wall clock."""
-    return df.withColumn("local_time", wall_clock(F.col("meal_time"), F.col("zone")))
