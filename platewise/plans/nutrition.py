@@ -95,9 +95,14 @@ def normalize_meals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every meal once with its local days, partitioned by month of effective day.
 
     Later jobs can read this table and prune whole months from a date filter.
+    Rows are range-partitioned on ``(effective_month, subject_id)`` before the
+    write: each task holds about one month and a range of subjects, so it writes
+    few files, a large month is spread over many tasks, and every file has a
+    narrow subject range for skipping.
     """
     t = Tables(spark, tables_dir)
     df = meal_ops.normalize_meals(t.meals, t.subjects).withColumn(
         "effective_month", F.date_format("effective_day", "yyyy-MM"))
+    df = df.repartitionByRange("effective_month", "subject_id", "meal_id")
     written = write_snapshot(spark, df, "normalized_meals", partition_by=["effective_month"])
     return written.drop("effective_month")

@@ -55,6 +55,9 @@ def storage_root(spark: SparkSession) -> str:
     without it gets a private temporary folder (and sets it as the checkpoint
     dir); a non-local session without it is an error.
     """
+    key = id(spark)
+    if key in _LOCAL_ROOTS:
+        return _LOCAL_ROOTS[key]
     configured = _configured_checkpoint_dir(spark)
     if configured:
         return configured.rstrip("/")
@@ -62,12 +65,10 @@ def storage_root(spark: SparkSession) -> str:
     if not str(master).startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
-    key = id(spark)
-    if key not in _LOCAL_ROOTS:
-        root = tempfile.mkdtemp(prefix="platewise-")
-        spark.sparkContext.setCheckpointDir(os.path.join(root, "checkpoints"))
-        _LOCAL_ROOTS[key] = root
-    return _LOCAL_ROOTS[key]
+    root = tempfile.mkdtemp(prefix="platewise-")
+    spark.sparkContext.setCheckpointDir(os.path.join(root, "checkpoints"))
+    _LOCAL_ROOTS[key] = root
+    return root
 
 
 def new_output_path(spark: SparkSession, name: str) -> str:

@@ -163,7 +163,7 @@ def test_calorie_imputation_equals_lstsq(spark, data_root):
 def test_approximations_within_bounds(spark, data_root):
     tables_dir = f"{data_root}/sf0.1"
     m = pq.read_table(f"{tables_dir}/meals.parquet").to_pandas().drop_duplicates("meal_id")
-    month = m.logged_at.dt.tz_convert("UTC").dt.to_period("M").dt.start_time.dt.date
+    month = m.logged_at.dt.tz_convert("UTC").dt.tz_localize(None).dt.to_period("M").dt.start_time.dt.date
     exact = m.groupby(month).subject_id.nunique()
     for r in insights.approx_active_subjects(spark, tables_dir).collect():
         assert abs(r.active_subjects - exact[r.month_start]) <= 0.02 * exact[r.month_start]
