@@ -40,7 +40,6 @@ def read_epochs(spark: SparkSession, base: str, schema: T.StructType,
                         + [T.StructField("epoch", T.LongType())])
     try:
         df = spark.read.schema(full).option("basePath", base).parquet(base)
-        df.limit(0).collect()
     except AnalysisException:
         return spark.createDataFrame([], full)
     if before is not None:
