@@ -33,11 +33,15 @@ EPISODE_COLUMNS = ["subject_id", "nutrient", "episode", "first_flagged_at", "wee
                    "last_reviewed_at", "resolved_at", "is_active"]
 
 
-def escalation_threshold(nutrient: Column) -> Column:
-    """Weeks after which an alert key becomes a red flag (default for unknown keys)."""
-    mapping = F.create_map(*[x for key, _, weeks in ALERT_NUTRIENTS
+DEFAULT_THRESHOLDS = {key: weeks for key, _, weeks in ALERT_NUTRIENTS}
+
+
+def escalation_threshold(nutrient: Column, thresholds: dict | None = None,
+                         default: int = DEFAULT_ALERT_THRESHOLD) -> Column:
+    """Weeks after which an alert key becomes a red flag (``default`` for unknown keys)."""
+    mapping = F.create_map(*[x for key, weeks in (thresholds or DEFAULT_THRESHOLDS).items()
                              for x in (F.lit(key), F.lit(weeks))])
-    return F.coalesce(F.try_element_at(mapping, nutrient), F.lit(DEFAULT_ALERT_THRESHOLD))
+    return F.coalesce(F.try_element_at(mapping, nutrient), F.lit(default))
 
 
 def escalation_level(weeks: Column, threshold: Column) -> Column:
@@ -87,9 +91,9 @@ def episode_groups(ev: DataFrame, order: list[Column], order_struct: Column,
                     F.col("_last.event_date").alias("last_reviewed_at"), "resolved_at"))
 
 
-def finish_episodes(df: DataFrame) -> DataFrame:
+def finish_episodes(df: DataFrame, thresholds: dict | None = None) -> DataFrame:
     """Add threshold, level and activity; select the episode columns."""
-    threshold = escalation_threshold(F.col("nutrient"))
+    threshold = escalation_threshold(F.col("nutrient"), thresholds)
     return (df.withColumn("escalation_threshold", threshold.cast("int"))
             .withColumn("weeks_below", F.col("weeks_below").cast("int"))
             .withColumn("escalation_level",
@@ -100,12 +104,12 @@ def finish_episodes(df: DataFrame) -> DataFrame:
 
 
 def replay_events(ev: DataFrame, order: list[Column], order_struct: Column,
-                  block: Column) -> DataFrame:
+                  block: Column, thresholds: dict | None = None) -> DataFrame:
     """Episodes from already de-duplicated events under the given order."""
     groups = episode_groups(ev, order, order_struct, block).filter(F.col("raises") > 0)
     numbered = groups.withColumn(
         "episode", F.row_number().over(Window.partitionBy(*KEYS).orderBy("k")))
-    return finish_episodes(numbered.withColumnRenamed("raises", "weeks_below"))
+    return finish_episodes(numbered.withColumnRenamed("raises", "weeks_below"), thresholds)
 
 
 def _seq_order():
@@ -113,19 +117,22 @@ def _seq_order():
             F.floor(F.col("seq") / SEQ_BLOCK))
 
 
-def replay_alerts(events: DataFrame) -> DataFrame:
-    """Every episode from the whole log, events in ``seq`` then ``event_id`` order."""
+def replay_alerts(events: DataFrame, thresholds: dict | None = None) -> DataFrame:
+    """Every episode from the whole log, events in ``seq`` then ``event_id`` order.
+
+    ``thresholds`` maps alert keys to red-flag weeks (default: the standard table).
+    """
     order, order_struct, block = _seq_order()
-    return replay_events(distinct_events(events), order, order_struct, block)
+    return replay_events(distinct_events(events), order, order_struct, block, thresholds)
 
 
-def alert_trace(events: DataFrame) -> DataFrame:
+def alert_trace(events: DataFrame, thresholds: dict | None = None) -> DataFrame:
     """For each raise: weeks, threshold and level of its episode right after it."""
     order, order_struct, block = _seq_order()
     keyed = _with_episode_key(distinct_events(events), order, block)
     raises = keyed.filter(F.col("action") == "raise")
     ranked = row_number_within(raises, [*KEYS, "k"], "_block", order, out="weeks_below")
-    threshold = escalation_threshold(F.col("nutrient")).cast("int")
+    threshold = escalation_threshold(F.col("nutrient"), thresholds).cast("int")
     return ranked.select(
         "event_id", "subject_id", "nutrient", F.col("weeks_below").cast("int").alias("weeks_below"),
         threshold.alias("escalation_threshold"),

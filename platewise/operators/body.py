@@ -92,13 +92,22 @@ PRE_WEIGH = ["sodium_mg", "carbs_g", "calories"]
 
 
 def pre_weigh_intake(meals: DataFrame, subjects: DataFrame, start, end,
-                     sodium_target: float = DAILY_TARGETS["sodium_mg"]) -> DataFrame:
-    """Per subject and probe day: per-meal means over the three previous strict days."""
+                     sodium_target: float = DAILY_TARGETS["sodium_mg"],
+                     basis: str = "meal") -> DataFrame:
+    """Per subject and probe day: means over the three previous strict days.
+
+    ``basis="meal"`` averages per meal with a value (a per-meal sodium mean
+    compared with a daily target, as the source does); ``basis="day"``
+    averages the day sums over the days with a meal.
+    """
+    if basis not in ("meal", "day"):
+        raise ValueError("basis must be 'meal' or 'day'")
     lo, hi = as_date(start), as_date(end)
     meal_days = meals_on_days(meals, subjects, lo - dt.timedelta(days=3), hi - dt.timedelta(days=1),
                               strict=True, columns=PRE_WEIGH)
-    daily = daily_totals(meal_days, PRE_WEIGH,
-                         extra_aggs=[F.count(c).alias(f"n_{c}") for c in PRE_WEIGH])
+    counts = ([F.count(c).alias(f"n_{c}") for c in PRE_WEIGH] if basis == "meal"
+              else [F.lit(1).alias(f"n_{c}") for c in PRE_WEIGH])
+    daily = daily_totals(meal_days, PRE_WEIGH, extra_aggs=counts)
     first = F.greatest(F.date_add("day", 1), F.lit(lo))
     last = F.least(F.date_add("day", 3), F.lit(hi))
     spread = daily.filter(first <= last).select(

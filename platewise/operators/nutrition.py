@@ -36,8 +36,13 @@ def _filled(col: str):
     return F.coalesce(F.col(col), F.lit(0))
 
 
-def daily_macros(meals: DataFrame, subjects: DataFrame, start, end) -> DataFrame:
-    """Calories and macros per subject and effective day, with percent of target; empty days are zeros."""
+def daily_macros(meals: DataFrame, subjects: DataFrame, start, end,
+                 targets: dict | None = None) -> DataFrame:
+    """Calories and macros per subject and effective day, with percent of target; empty days are zeros.
+
+    ``targets`` overrides entries of the default daily targets by column name.
+    """
+    targets = {**DAILY_TARGETS, **(targets or {})}
     days = meals_on_days(meals, subjects, start, end, columns=MACROS)
     totals = daily_totals(days, MACROS)
     cal = calendar(subject_universe(subjects, meals), start, end)
@@ -48,12 +53,14 @@ def daily_macros(meals: DataFrame, subjects: DataFrame, start, end) -> DataFrame
     names = {"calories": "pct_calories", "protein_g": "pct_protein", "carbs_g": "pct_carbs",
              "fat_g": "pct_fat", "fiber_g": "pct_fiber"}
     for c in MACROS:
-        out = out.withColumn(names[c], pct_of(F.col(c), DAILY_TARGETS[c]))
+        out = out.withColumn(names[c], pct_of(F.col(c), targets[c]))
     return out
 
 
-def daily_nutrition(meals: DataFrame, subjects: DataFrame, start, end) -> DataFrame:
+def daily_nutrition(meals: DataFrame, subjects: DataFrame, start, end,
+                    targets: dict | None = None) -> DataFrame:
     """Macro and micronutrient day totals (no sodium or fiber) with on-plan counts."""
+    targets = {**DAILY_TARGETS, **(targets or {})}
     nutrients = ["calories", "protein_g", "carbs_g", "fat_g"] + MICROS_NO_SODIUM
     days = meals_on_days(meals, subjects, start, end, columns=nutrients + ["is_on_plan"])
     totals = daily_totals(days, nutrients, on_plan=True)
@@ -64,7 +71,7 @@ def daily_nutrition(meals: DataFrame, subjects: DataFrame, start, end) -> DataFr
         F.coalesce(F.col("meals_on_plan"), F.lit(0)).cast("long").alias("meals_on_plan"))
     for c, name in [("calories", "pct_calories"), ("protein_g", "pct_protein"),
                     ("carbs_g", "pct_carbs"), ("fat_g", "pct_fat")]:
-        out = out.withColumn(name, pct_of(F.col(c), DAILY_TARGETS[c]))
+        out = out.withColumn(name, pct_of(F.col(c), targets[c]))
     return out.select("subject_id", "day", *nutrients, "pct_calories", "pct_protein",
                       "pct_carbs", "pct_fat", "meals_total", "meals_on_plan")
 
@@ -136,8 +143,10 @@ def list_meals(meals: DataFrame, subjects: DataFrame, start, end) -> DataFrame:
         "portion_weight_g", "portion_basis")
 
 
-def micronutrient_summary(meals: DataFrame, subjects: DataFrame, as_of, days: int = 7) -> DataFrame:
+def micronutrient_summary(meals: DataFrame, subjects: DataFrame, as_of, days: int = 7,
+                          targets: dict | None = None) -> DataFrame:
     """Totals and means per logged day of fiber and nine micronutrients over the last ``days`` days."""
+    targets = {**DAILY_TARGETS, **(targets or {})}
     end = as_date(as_of)
     start = end - dt.timedelta(days=days - 1)
     meal_days = meals_on_days(meals, subjects, start, end, columns=MICRONUTRIENT_REPORT)
@@ -146,7 +155,7 @@ def micronutrient_summary(meals: DataFrame, subjects: DataFrame, as_of, days: in
         F.count(F.lit(1)).alias("logged_days"),
         *[F.sum(c).alias(c) for c in MICRONUTRIENT_REPORT])
     everyone = subject_universe(subjects, meals).join(per_subject, "subject_id", "left")
-    stack = ", ".join(f"'{c}', CAST({c} AS DECIMAL(18,2)), CAST({DAILY_TARGETS[c]} AS DOUBLE)"
+    stack = ", ".join(f"'{c}', CAST({c} AS DECIMAL(18,2)), CAST({float(targets[c])} AS DOUBLE)"
                       for c in MICRONUTRIENT_REPORT)
     long = everyone.selectExpr(
         "subject_id", "CAST(coalesce(logged_days, 0) AS INT) AS logged_days",
@@ -201,7 +210,9 @@ def protein_distribution(meals: DataFrame, subjects: DataFrame, start, end) -> D
                            "protein_g:decimal(6,2)>>")).alias("qualifying"))
 
 
-def underreported_days(meals: DataFrame, subjects: DataFrame, as_of, days: int = 7) -> DataFrame:
+def underreported_days(meals: DataFrame, subjects: DataFrame, as_of, days: int = 7,
+                       low_kcal: float = LOW_CALORIE_FLOOR, few_meals: int = FEW_MEALS,
+                       short_window_h: float = SHORT_WINDOW_HOURS) -> DataFrame:
     """Classify each of the last ``days`` strict days as missing, suspect (with flags) or ok."""
     end = as_date(as_of)
     start = end - dt.timedelta(days=days - 1)
@@ -216,9 +227,9 @@ def underreported_days(meals: DataFrame, subjects: DataFrame, as_of, days: int =
     out = out.select("subject_id", "day", n.cast("int").alias("meals"), kcal.alias("total_kcal"),
                      span.alias("span_h"))
     flags = F.array_compact(F.array(
-        F.when(F.col("total_kcal") < LOW_CALORIE_FLOOR, F.lit("kcal_baixa")),
-        F.when(F.col("meals") < FEW_MEALS, F.lit("poucas_refeicoes")),
-        F.when(F.col("span_h") < SHORT_WINDOW_HOURS, F.lit("janela_curta"))))
+        F.when(F.col("total_kcal") < low_kcal, F.lit("kcal_baixa")),
+        F.when(F.col("meals") < few_meals, F.lit("poucas_refeicoes")),
+        F.when(F.col("span_h") < short_window_h, F.lit("janela_curta"))))
     logged = F.col("meals") > 0
     out = out.withColumn("flags", F.when(logged, flags).otherwise(F.array().cast("array<string>")))
     status = (F.when(~logged, F.lit("missing"))
@@ -248,9 +259,7 @@ def weekday_weekend(meals: DataFrame, subjects: DataFrame, as_of, weeks: int = 2
     return out.withColumn("kcal_gap_pct", gap)
 
 
-def weekly_retrospective(daily_summaries: DataFrame) -> DataFrame:
-    """Per subject and Monday-to-Sunday week of stored summaries: presence, means and training days."""
-    df = daily_summaries.withColumn("week_end", F.date_add(week_start(F.col("summary_date")), 6))
+def _retrospective(df: DataFrame, calorie_target: float) -> DataFrame:
     out = df.groupBy("subject_id", "week_end").agg(
         F.count(F.lit(1)).cast("int").alias("days_present"),
         F.avg(F.coalesce(F.col("total_calories"), F.lit(0)).cast("double")).alias("mean_calories"),
@@ -258,12 +267,30 @@ def weekly_retrospective(daily_summaries: DataFrame) -> DataFrame:
         F.count_if(F.col("trained")).cast("int").alias("days_trained"),
         F.avg(F.coalesce(F.col("adherence_pct"), F.lit(0)).cast("double")).alias("mean_adherence_pct"))
     return out.select("subject_id", "week_end", "days_present", "mean_calories",
-                      pct_of(F.col("mean_calories"), DAILY_TARGETS["calories"]).alias("pct_calories"),
+                      pct_of(F.col("mean_calories"), calorie_target).alias("pct_calories"),
                       "mean_protein_g", "days_trained", "mean_adherence_pct")
 
 
-def weekly_breaches(meals: DataFrame, subjects: DataFrame, start_week, end_week) -> DataFrame:
+def weekly_retrospective(daily_summaries: DataFrame,
+                         calorie_target: float = DAILY_TARGETS["calories"]) -> DataFrame:
+    """Per subject and Monday-to-Sunday week of stored summaries: presence, means and training days."""
+    df = daily_summaries.withColumn("week_end", F.date_add(week_start(F.col("summary_date")), 6))
+    return _retrospective(df, calorie_target)
+
+
+def retrospective_ending(daily_summaries: DataFrame, day,
+                         calorie_target: float = DAILY_TARGETS["calories"]) -> DataFrame:
+    """The same look back over the seven stored days ``[day - 6, day]``, for any weekday."""
+    end = as_date(day)
+    window = daily_summaries.filter(F.col("summary_date").between(
+        F.lit(end - dt.timedelta(days=6)), F.lit(end)))
+    return _retrospective(window.withColumn("week_end", F.lit(end)), calorie_target)
+
+
+def weekly_breaches(meals: DataFrame, subjects: DataFrame, start_week, end_week,
+                    targets: dict | None = None) -> DataFrame:
     """Per subject, week and alert nutrient: mean daily intake over logged days and breach."""
+    targets = {**DAILY_TARGETS, **(targets or {})}
     start = as_date(start_week)
     end = as_date(end_week) + dt.timedelta(days=6)
     cols = [col for _, col, _ in ALERT_NUTRIENTS]
@@ -273,7 +300,7 @@ def weekly_breaches(meals: DataFrame, subjects: DataFrame, start_week, end_week)
         "subject_id", "week_start").agg(
         F.count(F.lit(1)).cast("int").alias("logged_days"), *[F.sum(c).alias(c) for c in cols])
     stack = ", ".join(f"'{key}', CAST(coalesce({col}, 0) AS DOUBLE), "
-                      f"CAST({DAILY_TARGETS[col]} AS DOUBLE)" for key, col, _ in ALERT_NUTRIENTS)
+                      f"CAST({float(targets[col])} AS DOUBLE)" for key, col, _ in ALERT_NUTRIENTS)
     long = weekly.selectExpr("subject_id", "week_start", "logged_days",
                              f"stack({len(ALERT_NUTRIENTS)}, {stack}) AS (nutrient, week_sum, target)")
     mean = F.col("week_sum") / F.col("logged_days")

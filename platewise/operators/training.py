@@ -86,15 +86,15 @@ def active_plan(training_plans: DataFrame) -> DataFrame:
     return best.select("p.*").select(*PLAN_COLUMNS)
 
 
-def required_groups(split_type: F.Column) -> F.Column:
+def required_groups(split_type: F.Column, split_groups: dict | None = None) -> F.Column:
     expr = F.array().cast("array<string>")
-    for name, groups in REQUIRED_SPLIT_GROUPS.items():
+    for name, groups in (split_groups or REQUIRED_SPLIT_GROUPS).items():
         expr = F.when(split_type == name, F.array(*[F.lit(g) for g in groups])).otherwise(expr)
     return expr
 
 
 def training_adherence(workouts: DataFrame, training_plans: DataFrame, as_of,
-                       weeks: int = 2) -> DataFrame:
+                       weeks: int = 2, split_groups: dict | None = None) -> DataFrame:
     """Per subject with an active plan and each of the last ``weeks`` calendar weeks:
     sessions done and skipped, adherence to the plan's minimum, groups trained and missed."""
     hi = as_date(as_of)
@@ -122,7 +122,7 @@ def training_adherence(workouts: DataFrame, training_plans: DataFrame, as_of,
         F.least(F.lit(100.0), F.lit(100.0) * n_done
                 / F.greatest(F.col("days_per_week_min"), F.lit(1))).alias("adherence_pct"),
         groups.alias("groups_trained"),
-        F.array_sort(F.array_except(required_groups(F.col("split_type")), groups))
+        F.array_sort(F.array_except(required_groups(F.col("split_type"), split_groups), groups))
         .alias("groups_missed"))
 
 

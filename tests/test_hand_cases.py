@@ -225,3 +225,35 @@ def test_upsert_refreshes_only_five_columns(spark, subjects, three_meals):
     assert up.summary_id == 7 and up.report_text == "kept" and up.adherence_pct == 0
     rebuilt = mutations.rebuild_daily_summaries(stored, three_meals, notes, subjects).first()
     assert float(rebuilt.total_carbs_g) == 149.5 and rebuilt.meals_total == 3 and rebuilt.report_text == "kept"
+
+
+def test_overridable_defaults(spark, three_meals, subjects):
+    row = nutrition.daily_macros(three_meals, subjects, "2026-06-08", "2026-06-08",
+                                 targets={"calories": 1451}).first()
+    assert math.isclose(row.pct_calories, 100.0)
+    day = body.pre_weigh_intake(three_meals, subjects, "2026-06-09", "2026-06-09", basis="day").first()
+    assert day.mean_sodium_mg == 2442 and day.sodium_above is True
+    strict = nutrition.underreported_days(three_meals, subjects, "2026-06-08", 1, low_kcal=1500).first()
+    assert strict.flags == ["kcal_baixa"]
+    events = frame(spark, S.ALERT_EVENTS, [
+        {"event_id": i, "subject_id": 1, "seq": i, "event_date": D(2026, 1, i), "nutrient": "zinco_mg",
+         "action": "raise", "received_at": utc("2026-01-10T00:00:00")} for i in (1, 2)])
+    ep = alerts.replay_alerts(events, thresholds={"zinco_mg": 4}).first()
+    assert (ep.escalation_threshold, ep.escalation_level) == (4, "reforco")
+
+
+def test_retrospective_ending_any_day(spark):
+    stored = frame(spark, S.DAILY_SUMMARIES, [
+        {"summary_id": i, "subject_id": 1, "summary_date": D(2026, 6, d), "created_at": utc("2026-06-30T00:00:00"),
+         "total_calories": kcal, "trained": d % 2 == 0}
+        for i, (d, kcal) in enumerate([(3, 1000), (4, 2000), (10, None), (11, 500)], 1)])
+    r = nutrition.retrospective_ending(stored, "2026-06-10").first()
+    assert (r.week_end, r.days_present, r.mean_calories, r.days_trained) == (D(2026, 6, 10), 2, 1000.0, 2)
+
+
+def test_custom_split_groups(spark):
+    plans = frame(spark, S.TRAINING_PLANS, [{"plan_id": 1, "subject_id": 1, "days_per_week_min": 2,
+                                             "days_per_week_max": 3, "split_type": "ABC", "is_active": True}])
+    w = _sessions(spark, [{"workout_id": 1, "workout_date": D(2026, 6, 29), "split_day": "A"}])
+    r = training.training_adherence(w, plans, "2026-06-30", 1, split_groups={"ABC": ["A", "B", "C"]}).first()
+    assert r.groups_missed == ["B", "C"] and r.adherence_pct == 50.0
