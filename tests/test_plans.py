@@ -51,3 +51,28 @@ def test_workout_reports_prune_columns(spark, data_root):
     text = df._jdf.queryExecution().executedPlan().toString()
     sets_scan = [line for line in text.splitlines() if "workout_sets.parquet" in line][0]
     assert "notes" not in sets_scan.split("ReadSchema:")[1]
+
+
+# Windows without a partition are allowed only where they number an already-limited top-k.
+TOP_K_NUMBERING = {"approx_top_foods", "search_exercises"}
+
+
+def unpartitioned_windows(text: str) -> list[str]:
+    import re
+    found = []
+    for first in re.findall(r"windowspecdefinition\(([^,)]*)", text):
+        item = first.strip()
+        if item.startswith("specifiedwindowframe") or " ASC" in item or " DESC" in item:
+            found.append(item)
+    return found
+
+
+@pytest.mark.parametrize("job", READ_ONLY_JOBS + [training.search_exercises],
+                         ids=[j.__name__ for j in READ_ONLY_JOBS + [training.search_exercises]])
+def test_no_unpartitioned_window_over_facts(spark, data_root, job):
+    text = plan_text(job(spark, f"{data_root}/sf0.001"))
+    if job.__name__ in TOP_K_NUMBERING:
+        assert "TakeOrderedAndProject" in text or "GlobalLimit" in text or "Limit" in text
+        assert unpartitioned_windows(text)
+    else:
+        assert unpartitioned_windows(text) == []
