@@ -239,3 +239,22 @@ def alert_report(events: DataFrame, as_of, days: int = 30) -> DataFrame:
     report = F.struct(drop_rank_a.alias("alertas_ativos"),
                       drop_rank_r.alias("alertas_resolvidos_recentes"))
     return out.select("subject_id", F.to_json(report, {"ignoreNullFields": "false"}).alias("report"))
+
+
+def alert_recurrence(episodes: DataFrame, within_days: int = 28) -> DataFrame:
+    """Per subject and alert key: how often a closed episode reopens, and how soon.
+
+    ``reopened`` counts closed episodes followed by a new episode whose first
+    flag falls within ``within_days`` days of the resolution; the mean is over
+    every closed episode that was followed by another.  The window runs over
+    one key's episodes, never over raw calls.
+    """
+    w = Window.partitionBy(*KEYS).orderBy("episode")
+    gap = F.datediff(F.lead("first_flagged_at").over(w), F.col("resolved_at"))
+    eps = episodes.withColumn("gap_days", gap)
+    return eps.groupBy(*KEYS).agg(
+        F.count(F.lit(1)).cast("int").alias("episodes"),
+        F.count_if(~F.col("is_active")).cast("int").alias("closed"),
+        F.count_if(F.col("gap_days") <= within_days).cast("int").alias("reopened"),
+        F.avg(F.col("gap_days").cast("double")).alias("mean_days_to_reopen"),
+        F.max(F.col("is_active")).alias("open_now"))

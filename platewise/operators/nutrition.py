@@ -356,3 +356,33 @@ def meal_timing_profile(meals: DataFrame, subjects: DataFrame) -> DataFrame:
     total = F.sum("meals").over(Window.partitionBy("subject_id"))
     return per_hour.select("subject_id", F.col("hour").cast("int").alias("hour"), "meals",
                            (F.col("meals") / total).alias("share"), "protein_g")
+
+
+def chronic_deficiencies(breaches: DataFrame) -> DataFrame:
+    """Per subject and alert nutrient with a breaching week: the longest run of consecutive
+    breaching weeks, the run still going at the last logged week, and week counts.
+
+    Runs are gaps-and-islands over the breaching weeks of one key (a window
+    bounded by the calendar, not by how much the subject logs); a week without
+    any logged day breaks a run.
+    """
+    keys = ["subject_id", "nutrient"]
+    hits = breaches.filter(F.col("breach")).select(*keys, "week_start")
+    w = Window.partitionBy(*keys).orderBy("week_start")
+    runs = (hits.withColumn("island", F.date_sub(F.col("week_start"), F.row_number().over(w) * 7))
+            .groupBy(*keys, "island").agg(F.min("week_start").alias("run_start"),
+                                          F.max("week_start").alias("run_end"),
+                                          F.count(F.lit(1)).alias("weeks")))
+    longest = runs.groupBy(*keys).agg(
+        F.max_by(F.struct("weeks", "run_start"), F.struct("weeks", F.col("run_start"))).alias("best"),
+        F.sum("weeks").cast("int").alias("breach_weeks"))
+    last = breaches.groupBy(*keys).agg(F.max("week_start").alias("last_week"),
+                                       F.count(F.lit(1)).cast("int").alias("logged_weeks"))
+    current = runs.join(last, keys).filter(F.col("run_end") == F.col("last_week")).select(
+        *keys, F.col("weeks").alias("current_weeks"))
+    out = longest.join(last, keys).join(current, keys, "left")
+    return out.select(
+        *keys, F.col("best.weeks").cast("int").alias("longest_run_weeks"),
+        F.col("best.run_start").alias("longest_run_start"),
+        F.coalesce(F.col("current_weeks"), F.lit(0)).cast("int").alias("current_run_weeks"),
+        "breach_weeks", "logged_weeks")

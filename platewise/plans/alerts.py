@@ -56,3 +56,8 @@ def apply_alert_events(spark: SparkSession, tables_dir: str,
     batch = events.filter(F.col("received_at") >= cut)
     merged = write_snapshot(spark, ops.apply_alert_batch(stored, batch), "alert_snapshot")
     return merged
+
+
+def alert_recurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each subject's resolved alerts reopen within four weeks."""
+    return ops.alert_recurrence(ops.replay_alerts(Tables(spark, tables_dir).alert_events))

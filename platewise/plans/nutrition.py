@@ -106,3 +106,10 @@ def normalize_meals(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = df.repartitionByRange("effective_month", "subject_id", "meal_id")
     written = write_snapshot(spark, df, "normalized_meals", partition_by=["effective_month"])
     return written.drop("effective_month")
+
+
+def chronic_deficiencies(spark: SparkSession, tables_dir: str, start_week="2025-10-06",
+                         end_week="2026-06-22") -> DataFrame:
+    """Longest and current runs of consecutive weeks under (or, for sodium, over) target."""
+    t = Tables(spark, tables_dir)
+    return ops.chronic_deficiencies(ops.weekly_breaches(t.meals, t.subjects, start_week, end_week))
