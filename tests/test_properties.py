@@ -119,3 +119,20 @@ def test_local_day_follows_clock_changes(spark):
          "meal_time": utc("2026-03-29T23:30:00"), "description": "x"}])
     days = {r.meal_id: r.effective_day for r in normalize_meals(meals, subjects).collect()}
     assert days == {1: dt.date(2026, 3, 28), 2: dt.date(2026, 3, 30)}
+
+
+def test_large_dimension_falls_back_to_shuffle_join(spark, data_root, monkeypatch):
+    import platewise.operators.meals as meal_ops
+    from platewise.functions.joins import bounded_broadcast
+    t = Tables(spark, f"{data_root}/odd")
+    expected = nutrition.daily_macros(t.meals, t.subjects, "2026-06-01", "2026-06-30")
+    want = as_multiset(expected.collect(), expected.columns)
+    monkeypatch.setattr(meal_ops, "bounded_broadcast", lambda df: bounded_broadcast(df, max_rows=1))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = nutrition.daily_macros(t.meals, t.subjects, "2026-06-01", "2026-06-30")
+        text = got._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" not in text
+        assert as_multiset(got.collect(), got.columns) == want
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
