@@ -97,7 +97,7 @@ def pre_weigh_intake(meals: DataFrame, subjects: DataFrame, start, end,
     """Per subject and probe day: means over the three previous strict days.
 
     ``basis="meal"`` averages per meal with a value (a per-meal sodium mean
-    compared with a daily target, as the source does); ``basis="day"``
+    compared with a daily target, the long-standing default); ``basis="day"``
     averages the day sums over the days with a meal.
     """
     if basis not in ("meal", "day"):
