@@ -75,20 +75,22 @@ def episode_groups(ev: DataFrame, order: list[Column], order_struct: Column,
                    block: Column) -> DataFrame:
     """Per ``(subject_id, nutrient, k)``: the raise group and its closing resolve.
 
-    Rows exist for every k with a raise, and for every k with a resolve (``raises`` 0).
+    Exactly one resolve has ``k`` resolves before it, so a single aggregate
+    per key and ``k`` yields both the group and the resolve that closes it.
+    Rows exist for every k with a raise or a resolve (``raises`` 0 when only
+    a resolve).
     """
     keyed = _with_episode_key(ev, order, block).withColumn("_ord", order_struct)
-    raises = keyed.filter(F.col("action") == "raise").groupBy(*KEYS, "k").agg(
-        F.count(F.lit(1)).alias("raises"),
-        F.min_by("event_date", "_ord").alias("first_flagged_at"),
-        F.max_by(F.struct("suggestion", "event_date"), "_ord").alias("_last"))
-    closes = keyed.filter(F.col("action") == "resolve").select(
-        *KEYS, "k", F.col("event_date").alias("resolved_at"))
-    return (raises.join(closes, [*KEYS, "k"], "full_outer")
-            .withColumn("raises", F.coalesce(F.col("raises"), F.lit(0)))
-            .select(*KEYS, "k", "raises", "first_flagged_at",
-                    F.col("_last.suggestion").alias("last_suggestion"),
-                    F.col("_last.event_date").alias("last_reviewed_at"), "resolved_at"))
+    is_raise = F.col("action") == "raise"
+    raise_ord = F.when(is_raise, F.col("_ord"))
+    out = keyed.groupBy(*KEYS, "k").agg(
+        F.count_if(is_raise).alias("raises"),
+        F.min_by("event_date", raise_ord).alias("first_flagged_at"),
+        F.max_by(F.struct("suggestion", "event_date"), raise_ord).alias("_last"),
+        F.max(F.when(F.col("action") == "resolve", F.col("event_date"))).alias("resolved_at"))
+    return out.select(*KEYS, "k", "raises", "first_flagged_at",
+                      F.col("_last.suggestion").alias("last_suggestion"),
+                      F.col("_last.event_date").alias("last_reviewed_at"), "resolved_at")
 
 
 def finish_episodes(df: DataFrame, thresholds: dict | None = None) -> DataFrame:
@@ -143,39 +145,38 @@ def apply_alert_batch(snapshot: DataFrame, batch: DataFrame) -> DataFrame:
     """Merge a batch of alert calls into stored episodes, as if applied one by one after them.
 
     Only the open episode of a key can change; every other stored episode is
-    kept as is.  Cost grows with the batch plus one pass over the snapshot.
+    kept as is.  The batch's episode groups are joined once to a per-key
+    summary of the snapshot (its open episode and episode count), so the cost
+    grows with the batch plus one aggregate over the snapshot.
     """
     order, order_struct, block = _seq_order()
     groups = episode_groups(distinct_events(batch), order, order_struct, block)
-    open_now = snapshot.filter(F.col("is_active")).select(
-        *KEYS, F.col("episode").alias("o_episode"), F.col("first_flagged_at").alias("o_first"),
-        F.col("weeks_below").alias("o_weeks"), F.col("last_suggestion").alias("o_sugg"),
-        F.col("last_reviewed_at").alias("o_rev"))
-    counts = snapshot.groupBy(*KEYS).agg(F.max("episode").alias("stored_episodes"))
-
-    first_group = groups.filter(F.col("k") == 0)
-    continued = first_group.join(open_now, KEYS, "inner").select(
-        *KEYS, F.col("o_episode").alias("episode"), F.col("o_first").alias("first_flagged_at"),
-        (F.col("o_weeks") + F.col("raises")).alias("weeks_below"),
-        F.when(F.col("raises") > 0, F.col("last_suggestion")).otherwise(F.col("o_sugg"))
-        .alias("last_suggestion"),
-        F.when(F.col("raises") > 0, F.col("last_reviewed_at")).otherwise(F.col("o_rev"))
-        .alias("last_reviewed_at"),
-        "resolved_at")
-
-    fresh = groups.filter(F.col("raises") > 0).join(
-        open_now.select(*KEYS, F.lit(True).alias("_open")), KEYS, "left")
-    fresh = fresh.filter(~((F.col("k") == 0) & F.coalesce(F.col("_open"), F.lit(False))))
-    fresh = fresh.join(counts, KEYS, "left").withColumn(
-        "episode", F.coalesce(F.col("stored_episodes"), F.lit(0))
-        + F.row_number().over(Window.partitionBy(*KEYS).orderBy("k")))
-    fresh = fresh.select(*KEYS, "episode", "first_flagged_at",
-                         F.col("raises").alias("weeks_below"), "last_suggestion",
-                         "last_reviewed_at", "resolved_at")
-
-    changed = continued.select(*KEYS, "episode")
+    per_key = snapshot.groupBy(*KEYS).agg(
+        F.max("episode").alias("stored_episodes"),
+        F.max_by(F.struct("episode", "first_flagged_at", "weeks_below", "last_suggestion",
+                          "last_reviewed_at"), F.when(F.col("is_active"), F.col("episode")))
+        .alias("o"))
+    g = groups.join(per_key, KEYS, "left")
+    continues = (F.col("k") == 0) & F.col("o").isNotNull()
+    g = g.withColumn("continues", continues).filter(F.col("continues") | (F.col("raises") > 0))
+    fresh_rank = F.row_number().over(Window.partitionBy(*KEYS, "continues").orderBy("k"))
+    raised = F.col("raises") > 0
+    merged = g.select(
+        *KEYS,
+        F.when(F.col("continues"), F.col("o.episode"))
+        .otherwise(F.coalesce(F.col("stored_episodes"), F.lit(0)) + fresh_rank).alias("episode"),
+        F.when(F.col("continues"), F.col("o.first_flagged_at")).otherwise(F.col("first_flagged_at"))
+        .alias("first_flagged_at"),
+        (F.when(F.col("continues"), F.col("o.weeks_below")).otherwise(F.lit(0)) + F.col("raises"))
+        .alias("weeks_below"),
+        F.when(F.col("continues") & ~raised, F.col("o.last_suggestion"))
+        .otherwise(F.col("last_suggestion")).alias("last_suggestion"),
+        F.when(F.col("continues") & ~raised, F.col("o.last_reviewed_at"))
+        .otherwise(F.col("last_reviewed_at")).alias("last_reviewed_at"),
+        "resolved_at", "continues")
+    changed = merged.filter(F.col("continues")).select(*KEYS, "episode")
     kept = snapshot.join(changed, [*KEYS, "episode"], "left_anti").select(*EPISODE_COLUMNS)
-    return kept.unionByName(finish_episodes(continued)).unionByName(finish_episodes(fresh))
+    return kept.unionByName(finish_episodes(merged.drop("continues")))
 
 
 def episodes_as_of(events: DataFrame, as_of) -> DataFrame:

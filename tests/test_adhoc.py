@@ -1,4 +1,4 @@
-"""Ad-hoc SQL, bulk corrections and schema evolution."""
+"""Ad-hoc SQL, bulk corrections and schema evolution (rows built here are made up for the test)."""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Hand-computed cases, on both sides of every threshold."""
+"""Hand-computed cases, on both sides of every threshold.
+
+Every meal, measurement, session and call below is made up for the test.
+"""
 
 from __future__ import annotations
 

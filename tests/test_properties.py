@@ -1,5 +1,8 @@
 """Properties: rounding, name resolution against plain rules, invariance to row order and
-partitioning, independence of subjects, and idempotent reruns."""
+partitioning, independence of subjects, and idempotent reruns.
+
+Rows built inside these tests are made up for the test.
+"""
 
 from __future__ import annotations
 
