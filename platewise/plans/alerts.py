@@ -42,19 +42,39 @@ def alert_cycle(spark: SparkSession, tables_dir: str, start_week="2025-10-06",
     return write_snapshot(spark, ops.alert_cycle(breaches), "alert_snapshot")
 
 
-def apply_alert_events(spark: SparkSession, tables_dir: str,
-                       cutoff="2026-04-01 00:00:00") -> DataFrame:
-    """Store the snapshot of calls received before ``cutoff``, then merge the later calls into it.
+def store_alert_snapshot(spark: SparkSession, episodes: DataFrame, applied_through,
+                         name: str = "alert_snapshot") -> tuple[DataFrame, object]:
+    """Write episodes with the latest call arrival they include; return both, read back."""
+    written = write_snapshot(spark, episodes, name)
+    mark = write_snapshot(spark, spark.createDataFrame([(applied_through,)], "applied_through timestamp"),
+                          f"{name}_mark")
+    return written, mark.first()["applied_through"]
+
+
+def merge_alert_calls(spark: SparkSession, snapshot: DataFrame, applied_through,
+                      calls: DataFrame) -> tuple[DataFrame, object]:
+    """Merge the calls that arrived after ``applied_through`` into a stored snapshot.
 
-    The merged snapshot records the latest arrival it includes, so merging the
-    same batch again leaves it unchanged.
+    Calls at or before the mark are already in the snapshot, so merging the
+    same calls again changes nothing.
     """
+    new = calls if applied_through is None else calls.filter(
+        F.col("received_at") > F.lit(applied_through))
+    latest = new.agg(F.max("received_at")).first()[0]
+    if latest is None:
+        return snapshot, applied_through
+    return store_alert_snapshot(spark, ops.apply_alert_batch(snapshot, new), latest)
+
+
+def apply_alert_events(spark: SparkSession, tables_dir: str,
+                       cutoff="2026-04-01 00:00:00") -> DataFrame:
+    """Store the snapshot of calls received before ``cutoff``, then merge the later calls into it."""
     events = Tables(spark, tables_dir).alert_events
     cut = F.to_timestamp(F.lit(str(cutoff)))
-    stored = write_snapshot(spark, ops.replay_alerts(events.filter(F.col("received_at") < cut)),
-                            "alert_snapshot")
-    batch = events.filter(F.col("received_at") >= cut)
-    merged = write_snapshot(spark, ops.apply_alert_batch(stored, batch), "alert_snapshot")
+    before = events.filter(F.col("received_at") < cut)
+    stored, mark = store_alert_snapshot(spark, ops.replay_alerts(before),
+                                        before.agg(F.max("received_at")).first()[0])
+    merged, _ = merge_alert_calls(spark, stored, mark, events.filter(F.col("received_at") >= cut))
     return merged
 
 
