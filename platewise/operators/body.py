@@ -167,3 +167,44 @@ def weight_trend(body_metrics: DataFrame, as_of, days: int = 28) -> DataFrame:
     return agg.filter(F.col("dates") >= 2).select(
         "subject_id", F.col("n").cast("int").alias("n"), "first_date", "last_date", "first_kg",
         "last_kg", (slope * 7).alias("slope_kg_per_week"))
+
+
+def weight_trend_population(body_metrics: DataFrame, first_week_end, last_week_end,
+                            days: int = 28, band: float = 0.1) -> DataFrame:
+    """Per week (ending on the given Sundays): subjects whose least-squares weight slope over
+    the trailing ``days`` days is above ``band`` kg/week (gaining), below ``-band`` (losing)
+    or in between (stable), with the mean slope.
+
+    Slopes are classified after rounding to 6 decimals, so a slope exactly on
+    the band does not depend on floating-point noise.  Each weighing date is
+    expanded to the few week ends whose window covers it, then sums are
+    aggregated per subject and week end, so no task holds a subject's whole
+    history.
+    """
+    lo, hi = as_date(first_week_end), as_date(last_week_end)
+    rows = body_metrics.filter(F.col("weight_kg").isNotNull() & F.col("measurement_date").between(
+        F.lit(lo - dt.timedelta(days=days - 1)), F.lit(hi)))
+    per_date = rows.groupBy("subject_id", "measurement_date").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("weight_kg").cast("double")).alias("sy"))
+    next_sunday = F.date_add(F.trunc("measurement_date", "week"), 6)
+    first = F.greatest(next_sunday, F.lit(lo))
+    last = F.least(F.date_add("measurement_date", days - 1), F.lit(hi))
+    spread = per_date.filter(first <= last).select(
+        "subject_id", "measurement_date", "n", "sy",
+        F.explode(F.sequence(first, last, F.expr("INTERVAL 7 DAYS"))).alias("week_end"))
+    spread = spread.withColumn("x", F.datediff("measurement_date", "week_end").cast("double"))
+    sums = spread.groupBy("subject_id", "week_end").agg(
+        F.sum("n").alias("n"), F.count(F.lit(1)).alias("dates"),
+        F.sum(F.col("n") * F.col("x")).alias("sx"), F.sum("sy").alias("sy"),
+        F.sum(F.col("x") * F.col("sy")).alias("sxy"),
+        F.sum(F.col("n") * F.col("x") * F.col("x")).alias("sxx"))
+    slope = 7 * ((F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy"))
+                 / (F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")))
+    trends = sums.filter(F.col("dates") >= 2).withColumn("slope", slope) \
+        .withColumn("rounded", F.round("slope", 6))
+    return trends.groupBy("week_end").agg(
+        F.count(F.lit(1)).alias("subjects"),
+        F.count_if(F.col("rounded") > band).alias("gaining"),
+        F.count_if(F.col("rounded") < -band).alias("losing"),
+        F.count_if(F.col("rounded").between(-band, band)).alias("stable"),
+        F.avg("slope").alias("mean_slope_kg_per_week"))

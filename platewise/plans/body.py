@@ -49,3 +49,10 @@ def weight_context(spark: SparkSession, tables_dir: str, start="2026-06-01",
 def weight_trend(spark: SparkSession, tables_dir: str, as_of="2026-06-30",
                  days: int = 28) -> DataFrame:
     return ops.weight_trend(Tables(spark, tables_dir).body_metrics, as_of, days)
+
+
+def weight_trend_population(spark: SparkSession, tables_dir: str, first_week_end="2026-01-04",
+                            last_week_end="2026-06-28") -> DataFrame:
+    """Weekly counts of subjects gaining, losing or holding weight over the trailing 28 days."""
+    return ops.weight_trend_population(Tables(spark, tables_dir).body_metrics, first_week_end,
+                                       last_week_end)
