@@ -18,7 +18,8 @@ READ_ONLY_JOBS = [
     training.top_exercises, training.training_adherence, training.exercise_progression,
     training.plateau_detection, training.weekly_training_load, training.personal_records,
     insights.approx_calorie_quantiles, insights.approx_active_subjects, insights.approx_top_foods,
-    insights.subject_dashboard,
+    insights.subject_dashboard, nutrition.chronic_deficiencies, alerts.alert_recurrence,
+    body.weight_trend_population,
 ]
 
 
