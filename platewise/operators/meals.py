@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.joins import bounded_broadcast
-from platewise.functions.time import between_instants, local_date, wall_clock, zone_or_default
+from platewise.functions.time import between_instants, local_date, zone_or_default
 from platewise.sources.schemas import MEALS
 
 

@@ -9,7 +9,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pyarrow.parquet as pq
-import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
