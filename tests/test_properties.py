@@ -153,3 +153,10 @@ def test_merging_the_same_alert_calls_again_changes_nothing(spark, data_root):
     assert as_multiset(twice.collect()) == as_multiset(once.collect())
     assert as_multiset(once.collect()) == as_multiset(alert_jobs.apply_alert_events(
         spark, f"{data_root}/sf0.01").collect())
+
+
+def test_patching_twice_equals_patching_once(spark, data_root):
+    t = Tables(spark, f"{data_root}/odd")
+    once = ingest.patch_meals(t.meals, t.meal_changes, t.subjects)
+    twice = ingest.patch_meals(once, t.meal_changes, t.subjects)
+    assert as_multiset(twice.collect()) == as_multiset(once.collect())
