@@ -2,8 +2,8 @@
 
 Stored times are instants.  A subject's day is the calendar date of an instant
 on the subject's wall clock, so it follows that zone's clock changes.  The
-conversions go through ``convert_timezone`` and are independent of the
-session time zone.
+conversions go through epoch microseconds and ``convert_timezone`` from UTC,
+so they do not depend on the session time zone.
 """
 
 from __future__ import annotations
@@ -20,9 +20,18 @@ def zone_or_default(zone: Column) -> Column:
     return F.coalesce(zone, F.lit(DEFAULT_ZONE))
 
 
+_EPOCH_NTZ = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
+
+def utc_wall_clock(ts: Column) -> Column:
+    """The instant ``ts`` as UTC wall-clock time, built from epoch microseconds (no session zone)."""
+    return F.expr(_EPOCH_NTZ) + F.make_dt_interval(
+        F.lit(0), F.lit(0), F.lit(0), (F.unix_micros(ts) / F.lit(1_000_000)).cast("decimal(18,6)"))
+
+
 def wall_clock(ts: Column, zone: Column) -> Column:
     """The instant ``ts`` as local wall-clock time (``timestamp_ntz``) in ``zone``."""
-    return F.convert_timezone(F.current_timezone(), zone, ts.cast("timestamp_ntz"))
+    return F.convert_timezone(F.lit("UTC"), zone, utc_wall_clock(ts))
 
 
 def local_date(ts: Column, zone: Column) -> Column:
@@ -31,7 +40,12 @@ def local_date(ts: Column, zone: Column) -> Column:
 
 def instant_from_wall_clock(local: Column, zone: Column) -> Column:
     """The instant at which the clock in ``zone`` shows ``local`` (a ``timestamp_ntz``)."""
-    return F.convert_timezone(zone, F.current_timezone(), local).cast("timestamp")
+    utc = F.convert_timezone(zone, F.lit("UTC"), local)
+    micros = (F.unix_date(F.to_date(utc)).cast("long") * F.lit(86_400_000_000)
+              + F.hour(utc).cast("long") * F.lit(3_600_000_000)
+              + F.minute(utc).cast("long") * F.lit(60_000_000)
+              + (F.date_part(F.lit("SECOND"), utc) * F.lit(1_000_000)).cast("long"))
+    return F.timestamp_micros(micros)
 
 
 def week_start(day: Column) -> Column:

@@ -160,3 +160,20 @@ def test_patching_twice_equals_patching_once(spark, data_root):
     once = ingest.patch_meals(t.meals, t.meal_changes, t.subjects)
     twice = ingest.patch_meals(once, t.meal_changes, t.subjects)
     assert as_multiset(twice.collect()) == as_multiset(once.collect())
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, data_root):
+    t = Tables(spark, f"{data_root}/odd")
+
+    def run():
+        macros = nutrition.daily_macros(t.meals, t.subjects, "2026-03-25", "2026-04-02")
+        listed = nutrition.list_meals(t.meals, t.subjects, "2026-03-25", "2026-04-02")
+        added = ingest.ingest_meals(t.meal_changes, t.subjects, t.meals)
+        return [as_multiset(df.collect(), df.columns) for df in (macros, listed, added)]
+
+    utc_results = run()
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert run() == utc_results
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
