@@ -25,8 +25,7 @@ _EPOCH_NTZ = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 def utc_wall_clock(ts: Column) -> Column:
     """The instant ``ts`` as UTC wall-clock time, built from epoch microseconds (no session zone)."""
-    return F.expr(_EPOCH_NTZ) + F.make_dt_interval(
-        F.lit(0), F.lit(0), F.lit(0), (F.unix_micros(ts) / F.lit(1_000_000)).cast("decimal(18,6)"))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), F.expr(_EPOCH_NTZ))
 
 
 def wall_clock(ts: Column, zone: Column) -> Column:
@@ -41,11 +40,7 @@ def local_date(ts: Column, zone: Column) -> Column:
 def instant_from_wall_clock(local: Column, zone: Column) -> Column:
     """The instant at which the clock in ``zone`` shows ``local`` (a ``timestamp_ntz``)."""
     utc = F.convert_timezone(zone, F.lit("UTC"), local)
-    micros = (F.unix_date(F.to_date(utc)).cast("long") * F.lit(86_400_000_000)
-              + F.hour(utc).cast("long") * F.lit(3_600_000_000)
-              + F.minute(utc).cast("long") * F.lit(60_000_000)
-              + (F.date_part(F.lit("SECOND"), utc) * F.lit(1_000_000)).cast("long"))
-    return F.timestamp_micros(micros)
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), utc))
 
 
 def week_start(day: Column) -> Column:
