@@ -18,7 +18,7 @@ from platewise.llm.storage import stored
 SIMILARITY = 0.98
 DIRECTIONS = 256
 #: A filter's cap starts this many standard deviations of a random direction from zero.
-CAP = 3.3
+CAP = 3.7
 LEAST_FILTERS = 6
 ROWS_PER_BLOCK = 2000
 

@@ -7,7 +7,7 @@ it found, and a neighbour to be connected with.  Pairs are never written down.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -64,39 +64,58 @@ def links_between(rows: DataFrame, compare: Compare) -> DataFrame:
     the payloads at two lists of positions are linked.  A pair that meets in several
     buckets counts in the one with the smallest key; ``links`` sums the partners' copies.
     """
-    def count(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        bucket, low, high = key
-        group = group.drop_duplicates("node")  # a document that is stored in several equal rows
-        block = group["block"].to_numpy()
+    def count(bucket: int, low: int, high: int, nodes: np.ndarray, copies: np.ndarray, keys: np.ndarray,
+              payload: np.ndarray, block: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
         left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
-        found = pd.DataFrame({"node": group["node"][:0], "links": [], "neighbour": group["node"][:0]})
-        if len(group) < 2 or not len(left) or not len(right):
-            return found
-        linked = compare(list(group["payload"]), left, right)
+        if len(nodes) < 2 or not len(left) or not len(right):
+            return None
+        linked = compare(list(payload), left, right)
         if low == high:
             np.fill_diagonal(linked, False)
         if linked.any():
-            earlier = [keys[keys < bucket] for keys in group["keys"]]
+            earlier = [k[k < bucket] for k in keys]
             if any(map(len, earlier)):
                 linked &= intersections(earlier, left, right) == 0
         if not linked.any():
-            return found
-        copies, nodes = group["copies"].to_numpy(), group["node"].to_numpy()
-        links = np.zeros(len(group), np.int64)
-        links[left] += linked @ copies[right]
+            return None
+        links = np.zeros(len(nodes))
+        links[left] += linked @ copies[right].astype(float)
         if low != high:
-            links[right] += linked.T @ copies[left]
-        first = np.arange(len(group))
+            links[right] += linked.T @ copies[left].astype(float)
+        first = np.arange(len(nodes))
         while True:  # the smallest position reachable inside this pair of blocks
             before = first.copy()
-            near = np.where(linked, first[right], len(group))
+            near = np.where(linked, first[right], len(nodes))
             first[left] = np.minimum(first[left], near.min(axis=1))
-            near = np.where(linked, first[left][:, None], len(group))
+            near = np.where(linked, first[left][:, None], len(nodes))
             first[right] = np.minimum(first[right], near.min(axis=0))
             if (first == before).all():
                 break
         some = np.flatnonzero(links)
-        return pd.DataFrame({"node": nodes[some], "links": links[some], "neighbour": nodes[first[some]]})
+        return nodes[some], links[some].astype(np.int64), nodes[first[some]]
+
+    place = ["bucket", "low", "high"]
+
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Go through rows sorted by pair of blocks; the last pair waits for the next batch."""
+        def finish(rows: pd.DataFrame, borders: list[int]) -> pd.DataFrame:
+            columns = [rows[c].to_numpy() for c in ("node", "copies", "keys", "payload", "block")]
+            names = rows[place].to_numpy()
+            found = [count(*names[i].tolist(), *(c[i:j] for c in columns))
+                     for i, j in zip(borders, borders[1:], strict=False) if j - i > 1]
+            found = [f for f in found if f]
+            return pd.DataFrame({name: np.concatenate([f[i] for f in found]) if found else []
+                                 for i, name in enumerate(("node", "links", "neighbour"))})
+
+        waiting = None
+        for batch in batches:
+            rows = batch if waiting is None else pd.concat([waiting, batch], ignore_index=True)
+            names = rows[place].to_numpy()
+            starts = [0, *(np.flatnonzero((names[1:] != names[:-1]).any(axis=1)) + 1).tolist()]
+            yield finish(rows, starts)
+            waiting = rows.iloc[starts[-1]:]
+        if waiting is not None:
+            yield finish(waiting, [0, len(waiting)])
 
     member = rows.select("node", "copies", "keys", "payload", F.inline("buckets")).withColumn(
         "block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
@@ -104,5 +123,5 @@ def links_between(rows: DataFrame, compare: Compare) -> DataFrame:
     kind = rows.schema["node"].dataType.simpleString()
     return (spread.withColumn("low", F.least("block", "other"))
             .withColumn("high", F.greatest("block", "other")).drop("blocks", "other")
-            .groupBy("bucket", "low", "high")
-            .applyInPandas(count, f"node {kind}, links long, neighbour {kind}"))
+            .repartition(*place).sortWithinPartitions(*place)
+            .mapInPandas(scan, f"node {kind}, links long, neighbour {kind}"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from platewise.functions.components import connected_components
 from platewise.llm.links import intersections, links_between, shared_buckets
-from platewise.llm.storage import keyed, same_document, stored
+from platewise.llm.storage import keyed, same_document, stored, without_repeated_rows
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -136,7 +136,7 @@ def similar_documents(docs: DataFrame, words: int = WORDS, similarity: float = S
         union = sizes[left][:, None] + sizes[right] - common
         return common >= similarity * union - 1e-9
 
-    texts = docs.select("doc_id", "text")
+    texts = without_repeated_rows(docs.select("doc_id", "text"))
     rows = texts.join(sources, same_document(texts, sources)).select(
         "node", "copies", "keys", "buckets", payload("text").alias("payload"))
     found = stored(links_between(rows, compare), "links")
