@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from platewise.functions.time import instant_from_wall_clock, local_date
 
 FULL_PATTERN = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}):(\d{2})(:(\d{2}))?(Z|[+-]\d{2}:\d{2})?$"
+#: Offsets that exist: up to 18 hours.
+OFFSET_PATTERN = r"^(Z|[+-](0\d|1[0-7]):[0-5]\d|[+-]18:00)$"
 CLOCK_PATTERN = r"^(\d{1,2}):(\d{2})$"
 
 
@@ -49,9 +51,12 @@ def parse_time_text(text: Column, received_at: Column, zone: Column) -> tuple[Co
     hh, mi = _num(_part(t, FULL_PATTERN, 2)), _num(_part(t, FULL_PATTERN, 3))
     ss = F.coalesce(_num(_part(t, FULL_PATTERN, 5)), F.lit(0))
     offset = _part(t, FULL_PATTERN, 6)
-    full_ok = (t.rlike(FULL_PATTERN) & day.isNotNull() & (hh <= 23) & (mi <= 59) & (ss <= 59))
+    offset_ok = (offset == "") | offset.rlike(OFFSET_PATTERN)
+    full_ok = (t.rlike(FULL_PATTERN) & day.isNotNull() & (hh <= 23) & (mi <= 59) & (ss <= 59)
+               & offset_ok)
     full_local = day.cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), hh, mi, ss)
-    full_zone = (F.when(offset == "", zone).when(offset == "Z", F.lit("UTC")).otherwise(offset))
+    full_zone = (F.when(offset == "", zone).when(offset == "Z", F.lit("UTC"))
+                 .when(offset_ok, offset).otherwise(F.lit("UTC")))
     full_instant = instant_from_wall_clock(full_local, full_zone)
 
     ch, cm = _num(_part(t, CLOCK_PATTERN, 1)), _num(_part(t, CLOCK_PATTERN, 2))

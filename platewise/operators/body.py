@@ -14,11 +14,24 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from platewise.operators.adhoc import bulk_update
 from platewise.functions.constants import DAILY_TARGETS
 from platewise.functions.time import as_date
 from platewise.operators.meals import calendar, daily_totals, meals_on_days, subject_universe
 
 
+def repaired_weights(body_metrics: DataFrame, low: int = 20, high: int = 300) -> DataFrame:
+    """``body_metrics`` with weights that are off by a factor of ten corrected.
+
+    A weight from ``low`` up to ``high`` kg is believable.  Others are moved by one
+    decimal place where that makes them believable, and stay as they are where not.
+    """
+    weight = F.col("weight_kg")
+    moved = F.round(F.when(weight >= high, weight / 10).otherwise(weight * 10), 2)
+    wrong = ((weight >= high) | (weight < low)) & (moved >= low) & (moved < high)
+    return bulk_update(body_metrics, wrong, {"weight_kg": moved})
+
+
 def measurement_reminders(subjects: DataFrame, body_metrics: DataFrame, as_of,
                           overdue_days: int = 7) -> DataFrame:
     """Per subject: last measurement date on or before ``as_of`` and never/overdue/fine."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from platewise.functions.components import connected_components
 from platewise.functions.parsing import trim_space
 
 
@@ -37,35 +38,10 @@ def substitution_edges(workout_sets: DataFrame, exercises: DataFrame) -> tuple[D
     return nodes, edges.filter(F.col("src") != F.col("dst")).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame,
-                         max_iterations: int = 1000) -> DataFrame:
-    """``(name, group_key)`` with group_key the smallest name of the component.
-
-    Min-label propagation over the edge list with label jumping; each round is
-    a join and a grouped min, and the driver only reads a changed-row count.
-    Lineage is cut with a reliable checkpoint of the edges and of every round's
-    labels, so no round recomputes earlier ones.
-    """
-    edges = edges.select("src", "dst").checkpoint()
-    labels = nodes.select(F.col("name"), F.col("name").alias("label")).checkpoint()
-    for _ in range(max_iterations):
-        spread = edges.join(labels.select(F.col("name").alias("src"), "label"), "src").select(
-            F.col("dst").alias("name"), "label")
-        best = labels.unionByName(spread).groupBy("name").agg(F.min("label").alias("label"))
-        hop = best.select(F.col("name").alias("label"), F.col("label").alias("hop_label"))
-        jumped = best.join(hop, "label", "left").select(
-            "name", F.least(F.col("label"), F.coalesce(F.col("hop_label"), F.col("label")))
-            .alias("label")).checkpoint()
-        changed = jumped.join(labels.select("name", F.col("label").alias("old")), "name") \
-            .filter(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "group_key")
-
-
 def exercise_substitution_groups(workout_sets: DataFrame, exercises: DataFrame) -> DataFrame:
     nodes, edges = substitution_edges(workout_sets, exercises)
-    groups = connected_components(nodes, edges).checkpoint()
+    linked = connected_components(edges).withColumnsRenamed({"node": "name", "component": "group_key"})
+    groups = nodes.join(linked, "name", "left").withColumn(
+        "group_key", F.coalesce("group_key", "name"))
     sizes = groups.groupBy("group_key").agg(F.count(F.lit(1)).alias("group_size"))
     return groups.join(sizes, "group_key").select("name", "group_key", "group_size")

@@ -87,14 +87,12 @@ def distinct_meals(meals: DataFrame) -> DataFrame:
 
 
 def distinct_meals_on_days(meal_days: DataFrame) -> DataFrame:
-    """One row per meal of a ``day``-keyed frame, partitioned by ``(subject_id, day)``.
+    """One row per meal of a ``day``-keyed frame.
 
-    Copies of a meal share subject and day, so de-duplicating within that
-    partitioning is exact, and later windows or aggregates on
-    ``(subject_id, day)`` reuse it without another shuffle.
+    Copies of a meal share subject and day.  Shuffling on the meal's id as well spreads
+    a busy subject's day over all tasks.
     """
-    return (meal_days.repartition("subject_id", "day")
-            .dropDuplicates(["subject_id", "day", "meal_id"]))
+    return meal_days.dropDuplicates(["subject_id", "day", "meal_id"])
 
 
 def normalize_meals(meals: DataFrame, subjects: DataFrame) -> DataFrame:
@@ -117,9 +115,8 @@ def daily_totals(meal_days: DataFrame, columns: Sequence[str],
                  extra_columns: Sequence[str] | None = None) -> DataFrame:
     """Per ``(subject_id, day)``: ``meals`` and the sum of each column.
 
-    The rows are shuffled once, on ``(subject_id, day)``; de-duplication by
-    ``meal_id`` and the day aggregate both run inside that partitioning, so a
-    very active subject is spread over its days rather than one task.
+    Meals are shuffled on ``(subject_id, day, meal_id)`` to remove copies, so a busy
+    subject's day is spread over all tasks; only partial sums then meet per day.
     """
     cols = list(columns)
     carry = cols + (["is_on_plan"] if on_plan else [])
@@ -127,7 +124,6 @@ def daily_totals(meal_days: DataFrame, columns: Sequence[str],
         extra_columns = ["meal_time"] if extra_aggs else []
     extra_cols = [c for c in extra_columns if c not in carry]
     once = (meal_days.select("subject_id", "day", "meal_id", *carry, *extra_cols)
-            .repartition("subject_id", "day")
             .groupBy("subject_id", "day", "meal_id")
             .agg(*[F.first(c).alias(c) for c in carry + extra_cols]))
     aggs = [F.count(F.lit(1)).alias("meals")] + [F.sum(c).alias(c) for c in cols]

@@ -69,10 +69,10 @@ def validate_tables(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def clean_rows(table: str, df: DataFrame, issues: DataFrame) -> DataFrame:
-    """Rows of ``table`` with no listed issue."""
-    bad = issues.filter(F.col("table_name") == table).select(
+    """Rows of ``table`` with no listed issue; of a repeated row, one stays."""
+    bad = issues.filter((F.col("table_name") == table) & (F.col("reason") != "duplicate_id")).select(
         F.col("row_id").alias(ROW_ID[table])).distinct()
-    return df.join(bad, ROW_ID[table], "left_anti").select(*df.columns)
+    return df.join(bad, ROW_ID[table], "left_anti").select(*df.columns).dropDuplicates([ROW_ID[table]])
 
 
 def table_inventory(tables: dict[str, DataFrame]) -> DataFrame:

@@ -127,8 +127,8 @@ def training_adherence(workouts: DataFrame, training_plans: DataFrame, as_of,
 
 
 def like_term(term: str) -> str:
-    """LIKE pattern for 'contains term', where % and _ in the term stay wildcards."""
-    return "%" + term.lower() + "%"
+    """LIKE pattern for 'contains term', where only % and _ in the term are special."""
+    return "%" + term.lower().replace("\\", "\\\\") + "%"
 
 
 def search_exercises(exercises: DataFrame, term: str, limit: int = 20) -> DataFrame:

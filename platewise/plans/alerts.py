@@ -42,39 +42,35 @@ def alert_cycle(spark: SparkSession, tables_dir: str, start_week="2025-10-06",
     return write_snapshot(spark, ops.alert_cycle(breaches), "alert_snapshot")
 
 
-def store_alert_snapshot(spark: SparkSession, episodes: DataFrame, applied_through,
-                         name: str = "alert_snapshot") -> tuple[DataFrame, object]:
-    """Write episodes with the latest call arrival they include; return both, read back."""
-    written = write_snapshot(spark, episodes, name)
-    mark = write_snapshot(spark, spark.createDataFrame([(applied_through,)], "applied_through timestamp"),
-                          f"{name}_mark")
-    return written, mark.first()["applied_through"]
+def store_alert_snapshot(spark: SparkSession, episodes: DataFrame, applied: DataFrame,
+                         name: str = "alert_snapshot") -> tuple[DataFrame, DataFrame]:
+    """Write episodes and the ``event_id`` of every call they include; return both, read back."""
+    return (write_snapshot(spark, episodes, name),
+            write_snapshot(spark, applied.select("event_id").distinct(), f"{name}_applied"))
 
 
-def merge_alert_calls(spark: SparkSession, snapshot: DataFrame, applied_through,
-                      calls: DataFrame) -> tuple[DataFrame, object]:
-    """Merge the calls that arrived after ``applied_through`` into a stored snapshot.
+def merge_alert_calls(spark: SparkSession, snapshot: DataFrame, applied: DataFrame,
+                      calls: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Merge the calls that a stored snapshot does not include yet into it.
 
-    Calls at or before the mark are already in the snapshot, so merging the
-    same calls again changes nothing.
+    Calls are recognised by ``event_id``, so merging the same calls again changes
+    nothing, and calls of one instant may arrive in different batches.
     """
-    new = calls if applied_through is None else calls.filter(
-        F.col("received_at") > F.lit(applied_through))
-    latest = new.agg(F.max("received_at")).first()[0]
-    if latest is None:
-        return snapshot, applied_through
-    return store_alert_snapshot(spark, ops.apply_alert_batch(snapshot, new), latest)
+    new = calls.join(applied, "event_id", "left_anti")
+    if new.isEmpty():
+        return snapshot, applied
+    return store_alert_snapshot(spark, ops.apply_alert_batch(snapshot, new),
+                                applied.unionByName(new.select("event_id")))
 
 
 def apply_alert_events(spark: SparkSession, tables_dir: str,
                        cutoff="2026-04-01 00:00:00") -> DataFrame:
-    """Store the snapshot of calls received before ``cutoff``, then merge the later calls into it."""
+    """Store the snapshot of calls received before ``cutoff`` (UTC), then merge the later calls into it."""
     events = Tables(spark, tables_dir).alert_events
-    cut = F.to_timestamp(F.lit(str(cutoff)))
+    cut = F.to_timestamp(F.lit(f"{cutoff}+00:00"))
     before = events.filter(F.col("received_at") < cut)
-    stored, mark = store_alert_snapshot(spark, ops.replay_alerts(before),
-                                        before.agg(F.max("received_at")).first()[0])
-    merged, _ = merge_alert_calls(spark, stored, mark, events.filter(F.col("received_at") >= cut))
+    stored, applied = store_alert_snapshot(spark, ops.replay_alerts(before), before)
+    merged, _ = merge_alert_calls(spark, stored, applied, events.filter(F.col("received_at") >= cut))
     return merged
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,21 @@ from platewise.plans.common import write_snapshot
 from platewise.sources.tables import Tables
 
 
+def repair_weights(spark: SparkSession, tables_dir: str, low: int = 20, high: int = 300) -> DataFrame:
+    """Write the measurements with repaired weights, and list each weight before and after.
+
+    The number of corrected rows is logged.
+    """
+    stored = Tables(spark, tables_dir).body_metrics
+    repaired = write_snapshot(spark, ops.repaired_weights(stored, low, high), "body_metrics")
+    before = stored.select("measurement_id", F.col("weight_kg").alias("stored_weight_kg"))
+    report = repaired.join(before, "measurement_id").select(
+        "measurement_id", "subject_id", "measurement_date", "stored_weight_kg", "weight_kg",
+        (~F.col("weight_kg").eqNullSafe(F.col("stored_weight_kg"))).alias("corrected"))
+    logging.getLogger(__name__).info("%d weights corrected", report.filter("corrected").count())
+    return report
+
+
 def measurement_reminders(spark: SparkSession, tables_dir: str, as_of="2026-06-30") -> DataFrame:
     t = Tables(spark, tables_dir)
     return ops.measurement_reminders(t.subjects, t.body_metrics, as_of)

@@ -145,11 +145,10 @@ def test_merging_the_same_alert_calls_again_changes_nothing(spark, data_root):
     events = Tables(spark, f"{data_root}/sf0.01").alert_events
     late = events.filter(F.col("received_at") >= F.lit(utc("2026-04-01T00:00:00")))
     early = events.filter(F.col("received_at") < F.lit(utc("2026-04-01T00:00:00")))
-    stored, mark = alert_jobs.store_alert_snapshot(spark, alerts.replay_alerts(early),
-                                                   early.agg(F.max("received_at")).first()[0])
-    once, mark1 = alert_jobs.merge_alert_calls(spark, stored, mark, late)
-    twice, mark2 = alert_jobs.merge_alert_calls(spark, once, mark1, late)
-    assert mark2 == mark1 and mark1 > mark
+    stored, applied = alert_jobs.store_alert_snapshot(spark, alerts.replay_alerts(early), early)
+    once, applied = alert_jobs.merge_alert_calls(spark, stored, applied, late)
+    twice, applied = alert_jobs.merge_alert_calls(spark, once, applied, late)
+    assert applied.count() == events.select("event_id").distinct().count()
     assert as_multiset(twice.collect()) == as_multiset(once.collect())
     assert as_multiset(once.collect()) == as_multiset(alert_jobs.apply_alert_events(
         spark, f"{data_root}/sf0.01").collect())
