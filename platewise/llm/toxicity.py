@@ -14,7 +14,7 @@ from platewise.llm.storage import stored
 
 WIDTHS = (4, 5, 6, 7)
 SLOTS = 1 << 20
-MOST_TRAINING_ROWS = 20_000
+MOST_TRAINING_ROWS = 6_000
 #: Standard errors by which an n-gram's share in the two classes must differ to be used.
 LEAST_DIFFERENCE = 4.0
 THRESHOLD = 0.7
