@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from platewise.llm.storage import stored
 from platewise.llm.tokens import token_ids, vocabulary_path
 
 
@@ -39,10 +40,11 @@ def context_limits(histogram: DataFrame) -> DataFrame:
     row: each further token of context keeps ``longer_documents`` more.
 
     The windows run over distinct lengths, not documents; lengths are first summed in
-    blocks, so no task orders more than one block of them.
+    blocks, so no task orders more than one block of them.  The histogram is written
+    once, so texts are encoded once although it is read twice.
     """
-    block = 4096
-    table = histogram.withColumn("tokens", F.col("length") * F.col("documents")).withColumn(
+    block = 256
+    table = stored(histogram, "length_histogram").withColumn("tokens", F.col("length") * F.col("documents")).withColumn(
         "block", F.floor(F.col("length") / block))
     blocks = table.groupBy("block").agg(F.sum("documents").alias("d"), F.sum("tokens").alias("t"))
     in_order = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
