@@ -23,8 +23,8 @@ from sentencepiece import SentencePieceProcessor
 
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
-KEPT_WORDS = 300_000
-KEPT_BORDERS = 500_000
+KEPT_WORDS = 200_000
+KEPT_BORDERS = 300_000
 LONGEST_KEPT = 64
 #: A word, or the marks between words.  No piece holds characters of both.
 PART = re.compile(r"[.,\n]+|[^.,\n]+")
@@ -148,7 +148,7 @@ class PieceTable(dict):
     def __missing__(self, word: str) -> bytes:
         spaced = SPACE + word
         parts = PART.findall(spaced) if self._joining.isdisjoint(word) and word[:1] not in ".,\n" else [spaced]
-        ids = b"".join(map(self._part, parts))
+        ids = b"".join(map(self._part, parts)) if len(parts) > 1 else self._to_ids(self._split(spaced))
         if len(self) < KEPT_WORDS and len(word) <= LONGEST_KEPT:
             self[word] = ids
         return ids
@@ -208,3 +208,20 @@ def decode_pieces(ids: Column, path: str | None = None) -> Column:
         return rows.map(lambda row: None if row is None else table.decode(row))
 
     return decode(ids)
+
+
+def encode_and_decode(text: Column, path: str | None = None) -> Column:
+    """``struct<ids: array<int>, decoded: string>``: piece ids and the text they stand for.
+
+    Encodes once, where a query needs both.  Null and empty texts have no ids and decode
+    to the empty text.
+    """
+    path = path or model_path()
+
+    @F.pandas_udf("ids array<int>, decoded string")
+    def both(texts: pd.Series) -> pd.DataFrame:
+        table = piece_table(path)
+        ids = texts.fillna("").map(table.encode)
+        return pd.DataFrame({"ids": ids, "decoded": ids.map(table.decode)})
+
+    return both(text)

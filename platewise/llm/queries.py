@@ -97,8 +97,8 @@ def equal_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def piece_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Piece ids of every document and the text they decode to, as digests."""
-    ids = documents(spark, folder).select("doc_id", pieces.encode_pieces(F.col("text")).alias("ids"))
-    return ids.select(
+    ids = documents(spark, folder).select("doc_id", pieces.encode_and_decode(F.col("text")).alias("found"))
+    return ids.select("doc_id", "found.ids", "found.decoded").select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(pieces.decode_pieces(F.col("ids")), 256).alias("decoded_sha256"))
+        F.sha2("decoded", 256).alias("decoded_sha256"))
