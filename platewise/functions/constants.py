@@ -84,6 +84,3 @@ DEFAULT_PLAN = {
     "cardio_days": 1,
     "is_active": True,
 }
-
-# Largest dimension (rows) that jobs broadcast; larger ones are shuffle-joined.
-MAX_BROADCAST_ROWS = 2_000_000

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.constants import DEFAULT_PLAN
-from platewise.functions.joins import bounded_broadcast
 from platewise.functions.numeric import decimal_half_up, fits
 from platewise.functions.parsing import parse_time_text
 from platewise.functions.time import local_date
@@ -63,10 +62,10 @@ def _meal_row(meal_time) -> list:
 def stored_among(ids: DataFrame, meals: DataFrame) -> DataFrame:
     """The ``meal_id`` values of ``ids`` that are already stored.
 
-    The stored ids are filtered by a checked broadcast of the (batch-sized)
-    ids, so the stored table is scanned but never shuffled.
+    The ids of a batch are few, so they are usually broadcast and the stored table is
+    scanned without a shuffle; Spark decides that from their measured size.
     """
-    wanted = bounded_broadcast(ids.select("meal_id").distinct())
+    wanted = ids.select("meal_id").distinct()
     return meals.select("meal_id").join(wanted, "meal_id", "left_semi").distinct()
 
 
@@ -100,7 +99,7 @@ def rejected_meal_adds(changes: DataFrame, subjects: DataFrame, meals: DataFrame
 def _patches(changes: DataFrame, meals: DataFrame, subjects: DataFrame) -> DataFrame:
     """Distinct patch calls with their parsed fields, in the zone of the targeted meal's subject."""
     patches = changes.filter(F.col("op") == "patch").dropDuplicates(["change_id"])
-    targeted = bounded_broadcast(patches.select("meal_id").distinct())
+    targeted = patches.select("meal_id").distinct()
     owners = distinct_meals(meals.select("meal_id", "subject_id").join(targeted, "meal_id", "left_semi")) \
         .withColumnRenamed("subject_id", "meal_subject")
     found = patches.join(owners, "meal_id", "left")
@@ -200,7 +199,7 @@ def first_entries(workout_logs: DataFrame) -> DataFrame:
 
 def resolve_names(first: DataFrame, exercises: DataFrame) -> DataFrame:
     """Catalog id for each first-seen name key; new keys get a stable new id."""
-    known = bounded_broadcast(catalog_keys(exercises))
+    known = catalog_keys(exercises)
     out = first.join(known, "name_key", "left")
     is_new = F.col("c").isNull()
     return out.select(
@@ -233,7 +232,7 @@ def flatten_sets(workout_logs: DataFrame, exercises: DataFrame,
     sets = entries.select("log_id", "exercise_pos", "entry_name", "name_key", "e",
                           F.posexplode("e.series").alias("spos", "s"))
     mapping = resolved if resolved is not None else resolve_exercises(workout_logs, exercises)
-    ids = bounded_broadcast(mapping.select("name_key", "exercise_id"))
+    ids = mapping.select("name_key", "exercise_id")
     alt = F.col("e.alternativa_de")
     return sets.join(ids, "name_key", "left").select(
         F.col("log_id").alias("workout_id"), F.col("exercise_pos").cast("int"),

@@ -17,15 +17,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platewise.functions.joins import bounded_broadcast
 from platewise.functions.time import between_instants, local_date, zone_or_default
 from platewise.sources.schemas import MEALS
 
 
 def subject_zones(subjects: DataFrame) -> DataFrame:
-    """``(_zone_subject, _zone_name)`` lookup, broadcast when its size is proven small."""
-    return bounded_broadcast(subjects.select(
-        F.col("subject_id").alias("_zone_subject"), F.col("time_zone").alias("_zone_name")))
+    """``(_zone_subject, _zone_name)`` lookup."""
+    return subjects.select(
+        F.col("subject_id").alias("_zone_subject"), F.col("time_zone").alias("_zone_name"))
 
 
 def with_zone(df: DataFrame, subjects: DataFrame, subject_col: str = "subject_id",

@@ -7,7 +7,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platewise.functions.joins import bounded_broadcast
 
 # First column (row id) of each checked table.
 ROW_ID = {
@@ -41,7 +40,7 @@ def _issues(table: str, rows: DataFrame, reason: str) -> DataFrame:
 def validate_tables(tables: dict[str, DataFrame]) -> DataFrame:
     """Every offending row as ``(table_name, row_id, reason)``, once per reason."""
     found = []
-    subject_ids = bounded_broadcast(tables["subjects"].select("subject_id").distinct())
+    subject_ids = tables["subjects"].select("subject_id").distinct()
     for name, df in tables.items():
         rid = ROW_ID[name]
         dup = df.groupBy(rid).count().filter(F.col("count") > 1)

@@ -4,12 +4,11 @@ storage root (see ``platewise.session``) and returns the written rows."""
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.operators import ingest, mutations, quality
-from platewise.plans.common import write_snapshot
+from platewise.plans.common import append_new, stored_rows, write_snapshot
 from platewise.sources.schemas import TABLE_SCHEMAS
 from platewise.sources.tables import Tables, load_table
 from platewise.session import new_output_path
@@ -23,12 +22,8 @@ def ingest_meals(spark: SparkSession, tables_dir: str, appended_path: str | None
     """
     t = Tables(spark, tables_dir)
     appended_path = appended_path or new_output_path(spark, "meals_appended")
-    stored = t.meals.select("meal_id")
-    try:
-        stored = stored.unionByName(
-            spark.read.schema(TABLE_SCHEMAS["meals"]).parquet(appended_path).select("meal_id"))
-    except AnalysisException:
-        pass
+    earlier = stored_rows(spark, appended_path, TABLE_SCHEMAS["meals"])
+    stored = t.meals.select("meal_id").unionByName(earlier.select("meal_id"))
     accepted = ingest.ingest_meals(t.meal_changes, t.subjects, stored)
     rejected = ingest.rejected_meal_adds(t.meal_changes, t.subjects, stored)
     added = write_snapshot(spark, accepted, "meal_adds")
@@ -52,12 +47,14 @@ def patch_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.patch_outcomes(t.meals, t.meal_changes, t.subjects)
 
 
-def ingest_body_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append a batch of measurements (waist filled in) to the stored measurements."""
+def ingest_body_metrics(spark: SparkSession, tables_dir: str, stored_path: str | None = None) -> DataFrame:
+    """Append a batch of measurements (waist filled in) to the table at ``stored_path``.
+
+    Returns the added rows; measurements stored there earlier are not added again.
+    """
     batch = ingest.ingest_body_metrics(Tables(spark, tables_dir).body_metrics)
-    path = new_output_path(spark, "body_metrics")
-    batch.write.mode("append").parquet(path)
-    return spark.read.schema(batch.schema).parquet(path)
+    return append_new(spark, batch, "measurement_id",
+                      stored_path or new_output_path(spark, "body_metrics"), "measurements_added")
 
 
 def resolve_exercises(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,30 +67,45 @@ def flatten_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.flatten_sets(t.workout_logs, t.exercises)
 
 
-def ingest_workouts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write session headers, their flattened sets and the new catalog names."""
+def ingest_workouts(spark: SparkSession, tables_dir: str, stored_dir: str | None = None) -> DataFrame:
+    """Append session headers, their flattened sets and the new catalog names.
+
+    They go to ``workouts``, ``workout_sets`` and ``exercises`` under ``stored_dir``.
+    Names added by earlier batches keep their ids.  Headers are written last, and each
+    table skips what it holds, so a run that broke off can simply be repeated.
+    """
     t = Tables(spark, tables_dir)
-    resolved = write_snapshot(spark, ingest.resolve_exercises(t.workout_logs, t.exercises),
+    stored_dir = stored_dir or new_output_path(spark, "training_log")
+    catalog = t.exercises.select("exercise_id", "name", "muscle_group", "equipment")
+    catalog = catalog.unionByName(stored_rows(spark, f"{stored_dir}/exercises", catalog.schema))
+    resolved = write_snapshot(spark, ingest.resolve_exercises(t.workout_logs, catalog),
                               "exercise_resolution")
     new_entries = resolved.filter(F.col("is_new")).select(
         "exercise_id", "name", "muscle_group", "equipment")
-    write_snapshot(spark, new_entries, "exercise_additions")
-    write_snapshot(spark, ingest.flatten_sets(t.workout_logs, t.exercises, resolved),
-                   "workout_sets_added")
-    return write_snapshot(spark, ingest.ingest_workouts(t.workout_logs, t.subjects), "workouts_added")
+    append_new(spark, new_entries, "exercise_id", f"{stored_dir}/exercises", "exercise_additions")
+    append_new(spark, ingest.flatten_sets(t.workout_logs, catalog, resolved), "workout_id",
+               f"{stored_dir}/workout_sets", "workout_sets_added")
+    return append_new(spark, ingest.ingest_workouts(t.workout_logs, t.subjects), "workout_id",
+                      f"{stored_dir}/workouts", "workouts_added")
+
 
+def seed_default_plans(spark: SparkSession, tables_dir: str, appended_path: str | None = None) -> DataFrame:
+    """Append the default plan, under new plan ids, for subjects without an active plan.
 
-def seed_default_plans(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append the default plan, under new plan ids, for subjects without an active plan."""
+    Plans at ``appended_path`` count as stored, so a second run adds nothing.
+    """
     t = Tables(spark, tables_dir)
-    seeds = ingest.seed_default_plans(t.subjects, t.training_plans)
-    top = t.training_plans.agg(F.max("plan_id")).first()[0] or 0
+    appended_path = appended_path or new_output_path(spark, "training_plans")
+    plans = t.training_plans.unionByName(
+        stored_rows(spark, appended_path, TABLE_SCHEMAS["training_plans"]))
+    seeds = ingest.seed_default_plans(t.subjects, plans)
+    top = plans.agg(F.max("plan_id")).first()[0] or 0
     rows = seeds.select((F.lit(top) + F.col("subject_id")).alias("plan_id"), "subject_id",
                         F.lit(None).cast("timestamp").alias("created_at"), "days_per_week_min",
                         "days_per_week_max", "split_type", "cardio_days", "is_active",
                         F.lit(None).cast("string").alias("notes"))
-    write_snapshot(spark, rows, "training_plans_seeded")
-    return seeds
+    added = append_new(spark, rows, "plan_id", appended_path, "training_plans_seeded")
+    return added.select(*seeds.columns)
 
 
 def seed_exercise_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:

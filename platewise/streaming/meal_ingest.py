@@ -1,9 +1,9 @@
 """Meal calls ingested continuously from files of the call feed.
 
 Distinct ``add`` calls (dedup state on ``change_id``) are classified per
-micro-batch against the stored meals plus everything appended by earlier
-epochs; accepted rows and the quarantine are written per epoch, so a replayed
-batch rewrites its own output and never repeats or loses a meal.
+micro-batch against the stored meals; accepted rows and the quarantine are
+written per epoch, so a replayed batch rewrites its own output and never repeats
+or loses a meal.  What earlier epochs wrote is not read again.
 """
 
 from __future__ import annotations
@@ -23,10 +23,7 @@ def start(change_stream: DataFrame, subjects: DataFrame, meals: DataFrame, store
     accepted_dir, quarantine_dir = f"{store_dir}/accepted", f"{store_dir}/quarantine"
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        earlier = read_epochs(spark, accepted_dir, MEALS, before=epoch_id).select("meal_id")
-        stored = meals.select("meal_id").unionByName(earlier)
-        classified = classify_meal_adds(batch, subjects, stored).persist()
+        classified = classify_meal_adds(batch, subjects, meals.select("meal_id")).persist()
         write_epoch(classified.filter(F.size("reasons") == 0).select(*MEALS.fieldNames()),
                     accepted_dir, epoch_id)
         write_epoch(classified.filter(F.size("reasons") > 0).select(

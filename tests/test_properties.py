@@ -123,13 +123,10 @@ def test_local_day_follows_clock_changes(spark):
     assert days == {1: dt.date(2026, 3, 28), 2: dt.date(2026, 3, 30)}
 
 
-def test_large_dimension_falls_back_to_shuffle_join(spark, data_root, monkeypatch):
-    import platewise.operators.meals as meal_ops
-    from platewise.functions.joins import bounded_broadcast
+def test_large_dimension_falls_back_to_shuffle_join(spark, data_root):
     t = Tables(spark, f"{data_root}/odd")
     expected = nutrition.daily_macros(t.meals, t.subjects, "2026-06-01", "2026-06-30")
     want = as_multiset(expected.collect(), expected.columns)
-    monkeypatch.setattr(meal_ops, "bounded_broadcast", lambda df: bounded_broadcast(df, max_rows=1))
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         got = nutrition.daily_macros(t.meals, t.subjects, "2026-06-01", "2026-06-30")
