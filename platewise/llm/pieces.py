@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 from math import inf
 
@@ -26,6 +27,8 @@ SPACE = "▁"
 KEPT_WORDS = 200_000
 KEPT_BORDERS = 300_000
 LONGEST_KEPT = 64
+#: Texts encoded before their results leave the Python worker.
+ROWS_PER_STEP = 100
 #: A word, or the marks between words.  No piece holds characters of both.
 PART = re.compile(r"[.,\n]+|[^.,\n]+")
 
@@ -213,15 +216,18 @@ def decode_pieces(ids: Column, path: str | None = None) -> Column:
 def encode_and_decode(text: Column, path: str | None = None) -> Column:
     """``struct<ids: array<int>, decoded: string>``: piece ids and the text they stand for.
 
-    Encodes once, where a query needs both.  Null and empty texts have no ids and decode
-    to the empty text.
+    Encodes once, where a query needs both, and hands results on in small steps, so a
+    worker never holds those of a whole batch.  Null and empty texts have no ids and
+    decode to the empty text.
     """
     path = path or model_path()
 
     @F.pandas_udf("ids array<int>, decoded string")
-    def both(texts: pd.Series) -> pd.DataFrame:
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         table = piece_table(path)
-        ids = texts.fillna("").map(table.encode)
-        return pd.DataFrame({"ids": ids, "decoded": ids.map(table.decode)})
+        for texts in batches:
+            for start in range(0, len(texts), ROWS_PER_STEP):
+                ids = texts[start:start + ROWS_PER_STEP].fillna("").map(table.encode)
+                yield pd.DataFrame({"ids": ids, "decoded": ids.map(table.decode)})
 
     return both(text)
