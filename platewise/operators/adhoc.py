@@ -7,7 +7,7 @@ a DataFrame, to be written as a new snapshot.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,3 +74,12 @@ def evolve_schema(df: DataFrame, target: T.StructType) -> DataFrame:
     return df.select(*[
         (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
         for f in target.fields])
+
+
+def column_fill(name: str, df: DataFrame, added: Collection[str] = ()) -> DataFrame:
+    """Per column of the table ``name``: all rows, those with a value, and whether it is ``added``."""
+    counts = df.agg(F.count(F.lit(1)).alias("all"), *[F.count(c).alias(f"n_{c}") for c in df.columns])
+    return counts.select(F.inline(F.array(*[
+        F.struct(F.lit(name).alias("table_name"), F.lit(c).alias("column_name"),
+                 F.col("all").alias("row_count"), F.col(f"n_{c}").alias("filled_count"),
+                 F.lit(c in added).alias("added")) for c in df.columns])))

@@ -211,3 +211,51 @@ def personal_records(workouts: DataFrame, workout_sets: DataFrame) -> DataFrame:
         F.struct("weight_kg", "first_date", "best_reps", "sets_at_best"), "weight_kg").alias("b"))
     return best.select("subject_id", "exercise_id", F.col("b.weight_kg").alias("best_kg"),
                        "b.first_date", "b.best_reps", "b.sets_at_best")
+
+
+def catalog_muscles(exercises: DataFrame) -> DataFrame:
+    """``exercise_id, name_key, muscles`` of each catalog entry, inactive ones included.
+
+    ``muscles`` names each muscle once and tells whether it is the primary one.
+    """
+    primary = F.nullif(F.trim(F.lower("muscle_group")), F.lit(""))
+    parts = F.transform(F.split(F.coalesce("secondary_muscles", F.lit("")), ","),
+                        lambda part: F.trim(F.lower(part)))
+    others = F.filter(F.array_distinct(parts),
+                      lambda part: (part != "") & ~part.eqNullSafe(F.col("primary")))
+
+    def tagged(muscle: F.Column, main: bool) -> F.Column:
+        return F.struct(muscle.alias("muscle"), F.lit(main).alias("main"))
+
+    entries = exercises.dropDuplicates(["exercise_id"]).withColumn("primary", primary)
+    first = F.when(F.col("primary").isNotNull(), F.array(tagged(F.col("primary"), True))).otherwise(F.array())
+    return entries.select("exercise_id", F.lower("name").alias("name_key"),
+                          F.concat(first, F.transform(others, lambda m: tagged(m, False))).alias("muscles"))
+
+
+def muscle_balance(workouts: DataFrame, workout_sets: DataFrame, exercises: DataFrame) -> DataFrame:
+    """Per subject, week and muscle: sets that train it first or on the side, and lifted volume.
+
+    Sets are summed per exercise before they meet the catalog, so a popular exercise is
+    no hot key.  Those without a catalog id are looked up by name.
+    """
+    sets = sets_with_sessions(workout_sets, workouts.filter(done()))
+    by_name = F.when(F.col("exercise_id").isNull(), F.lower("exercise_name"))
+    trained = sets.groupBy("subject_id", week_start(F.col("workout_date")).alias("week_start"),
+                           "exercise_id", by_name.alias("name_key")).agg(
+        F.count(F.lit(1)).alias("sets"), F.sum(F.col("weight_kg") * F.col("reps")).alias("volume"))
+    catalog = catalog_muscles(exercises)
+    named = catalog.groupBy("name_key").agg(F.min_by("muscles", "exercise_id").alias("named_muscles"))
+    found = F.coalesce("muscles", "named_muscles", F.array())
+    unknown = F.array(F.struct(F.lit("unknown").alias("muscle"), F.lit(True).alias("main")))
+    spread = (trained.join(catalog.drop("name_key"), "exercise_id", "left").join(named, "name_key", "left")
+              .select("subject_id", "week_start", "sets", "volume",
+                      F.inline(F.when(F.size(found) > 0, found).otherwise(unknown))))
+
+    def total(column: str, where: F.Column) -> F.Column:
+        return F.coalesce(F.sum(F.when(where, F.col(column))), F.lit(0))
+
+    return spread.groupBy("subject_id", "week_start", "muscle").agg(
+        total("sets", F.col("main")).alias("primary_sets"),
+        total("sets", ~F.col("main")).alias("secondary_sets"),
+        total("volume", F.col("main")).cast("decimal(27,2)").alias("volume"))

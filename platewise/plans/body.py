@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.operators import body as ops
+from platewise.operators import energy
 from platewise.plans.common import write_snapshot
 from platewise.sources.tables import Tables
 
@@ -73,3 +74,10 @@ def weight_trend_population(spark: SparkSession, tables_dir: str, first_week_end
     """Weekly counts of subjects gaining, losing or holding weight over the trailing 28 days."""
     return ops.weight_trend_population(Tables(spark, tables_dir).body_metrics, first_week_end,
                                        last_week_end)
+
+
+def maintenance_calories(spark: SparkSession, tables_dir: str, as_of="2026-06-30", days: int = 28,
+                         kcal_per_kg: float = 7700) -> DataFrame:
+    """The daily calories at which each subject's weight would hold."""
+    t = Tables(spark, tables_dir)
+    return energy.maintenance_calories(t.meals, t.subjects, t.body_metrics, as_of, days, kcal_per_kg)

@@ -4,10 +4,13 @@ storage root (see ``platewise.session``) and returns the written rows."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.operators import ingest, mutations, quality
+from platewise.operators import adhoc, erasure, ingest, mutations, quality
 from platewise.plans.common import append_new, stored_rows, write_snapshot
 from platewise.sources.schemas import TABLE_SCHEMAS
 from platewise.sources.tables import Tables, load_table
@@ -155,3 +158,34 @@ def table_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row counts of all twelve tables, each read with (and checked against) its declared schema."""
     tables = {name: load_table(spark, tables_dir, name, check=True) for name in TABLE_SCHEMAS}
     return quality.table_inventory(tables)
+
+
+def erase_subjects(spark: SparkSession, tables_dir: str, subject_ids: Sequence[int] = (4242,)) -> DataFrame:
+    """Write every table anew without the given people; count deleted and kept rows of each."""
+    tables = {name: load_table(spark, tables_dir, name) for name in TABLE_SCHEMAS}
+    counts = []
+    for name, kept in erasure.without_subjects(tables, subject_ids).items():
+        written = write_snapshot(spark, kept, f"erased/{name}")
+        for df, sign in ((tables[name], 1), (written, 0)):
+            counts.append(df.agg(F.count(F.lit(1)).alias("n")).select(
+                F.lit(name).alias("table_name"), (F.col("n") * sign).alias("stored"),
+                (F.col("n") * (1 - sign)).alias("kept_rows")))
+    return reduce(DataFrame.unionByName, counts).groupBy("table_name").agg(
+        F.sum("stored").alias("stored"), F.sum("kept_rows").alias("kept_rows")).select(
+        "table_name", (F.col("stored") - F.col("kept_rows")).alias("deleted_rows"), "kept_rows")
+
+
+def upgrade_tables(spark: SparkSession, files: Mapping[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
+    """Unite older files, which lack newer columns, with current ones, and write each table.
+
+    ``files`` maps a table's name to its older and its current rows.  Returns how full
+    each column of the upgraded tables is; upgrading one again changes nothing.
+    """
+    reports = []
+    for name, (older, current) in files.items():
+        schema = TABLE_SCHEMAS[name]
+        upgraded = write_snapshot(
+            spark, adhoc.evolve_schema(older, schema).unionByName(adhoc.evolve_schema(current, schema)),
+            f"upgraded/{name}")
+        reports.append(adhoc.column_fill(name, upgraded, set(schema.fieldNames()) - set(older.columns)))
+    return reduce(DataFrame.unionByName, reports)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platewise.operators import foods
 from platewise.operators import meals as meal_ops
 from platewise.operators import nutrition as ops
 from platewise.plans.common import write_snapshot
@@ -113,3 +114,14 @@ def chronic_deficiencies(spark: SparkSession, tables_dir: str, start_week="2025-
     """Longest and current runs of consecutive weeks under (or, for sodium, over) target."""
     t = Tables(spark, tables_dir)
     return ops.chronic_deficiencies(ops.weekly_breaches(t.meals, t.subjects, start_week, end_week))
+
+
+def complete_nutrients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Meals with missing nutrients filled from the typical value of the same food."""
+    return foods.complete_nutrients(Tables(spark, tables_dir).meals)
+
+
+def nutrient_sources(spark: SparkSession, tables_dir: str, as_of="2026-06-30", days: int = 28) -> DataFrame:
+    """The five foods that supplied most of each alert nutrient, per subject."""
+    t = Tables(spark, tables_dir)
+    return foods.nutrient_sources(t.meals, t.subjects, as_of, days)

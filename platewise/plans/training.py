@@ -58,3 +58,9 @@ def weekly_training_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 def personal_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return ops.personal_records(t.workouts, t.workout_sets)
+
+
+def muscle_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly sets and volume per subject and muscle."""
+    t = Tables(spark, tables_dir)
+    return ops.muscle_balance(t.workouts, t.workout_sets, t.exercises)
