@@ -20,6 +20,8 @@ SENTENCE = re.compile(r"[^.!?\n]*[.!?\n]+\s*|[^.!?\n]+")
 WORD = re.compile(r"\s*\S+\s*")
 LONG_SENTENCE = 10
 CLAUSE = 5
+FACTOR = 0x9E3779B97F4A7C15
+INVERSE = pow(FACTOR, -1, 2**64)
 
 
 def sentences(text: str) -> list[str]:
@@ -44,72 +46,95 @@ def sentences(text: str) -> list[str]:
     return found
 
 
+def word_counts(parts: list[str]) -> np.ndarray:
+    return np.fromiter((len(s.split()) for s in parts), np.int64, len(parts))
+
+
+def run_bounds(words: np.ndarray, run: int, least_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where runs begin and end (excluded) in a text whose sentences have so many ``words``.
+
+    A run is the shortest one of at least ``run`` sentences and ``least_words`` words from
+    its first sentence on, or back from its last.  So the runs inside a passage that is
+    long enough cover all of it, however short its sentences are.
+    """
+    total = np.concatenate([[0], np.cumsum(words)])
+    place = np.arange(len(total))
+    ends = np.maximum(place + run, np.searchsorted(total, total + least_words))
+    begins = np.minimum(place - run, np.searchsorted(total, total - least_words, "right") - 1)
+    onward, back = ends < len(total), begins >= 0
+    found = np.unique(np.concatenate([place[onward] * len(total) + ends[onward],
+                                      begins[back] * len(total) + place[back]]))
+    return found // len(total), found % len(total)
+
+
+def run_hashes(parts: list[str], begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each run, from sums over the text; it does not depend on the run's place."""
+    values = np.fromiter((xxhash.xxh64_intdigest(s.strip().lower()) for s in parts), np.uint64, len(parts))
+    powers = np.cumprod(np.full(len(parts), FACTOR, np.uint64))
+    inverse = np.cumprod(np.full(len(parts), INVERSE, np.uint64))
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * powers)])
+    return ((total[ends] - total[begins]) * inverse[begins]).view(np.int64)
+
+
 def sentence_runs(docs: DataFrame, run: int = RUN, least_words: int = LEAST_WORDS) -> DataFrame:
-    """``run, doc_id, text_code, start``: a hash of each ``run`` consecutive sentences.
+    """``run, doc_id, text_code, number``: a hash of each run of sentences, numbered in each text.
 
-    Case and white space around a sentence do not matter.  Runs of fewer than
-    ``least_words`` words in all are left out: they repeat by chance.
+    Case and white space around a sentence do not matter.  See ``run_bounds`` for what a
+    run is; shorter ones repeat by chance.
     """
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            hashes, starts = [], []
+            hashes = []
             for text in batch["text"]:
-                parts = [s.strip().lower() for s in sentences(text)]
-                count = max(0, len(parts) - run + 1)
-                values = np.fromiter(map(xxhash.xxh64_intdigest, parts), np.uint64, len(parts))
-                words = np.fromiter((s.count(" ") + 1 if s else 0 for s in parts), np.int64, len(parts))
-                mixed, total = np.zeros(count, np.uint64), np.zeros(count, np.int64)
-                for i in range(run):
-                    mixed = (mixed ^ values[i:i + count]) * np.uint64(0x9E3779B97F4A7C15)
-                    mixed ^= mixed >> np.uint64(29)
-                    total += words[i:i + count]
-                start = np.flatnonzero(total >= least_words)
-                starts.append(start)
-                hashes.append(mixed[start].view(np.int64))
+                parts = sentences(text)
+                hashes.append(run_hashes(parts, *run_bounds(word_counts(parts), run, least_words)))
             if not hashes:
                 continue
-            lengths = [len(s) for s in starts]
+            lengths = [len(h) for h in hashes]
             yield pd.DataFrame({
                 "run": np.concatenate(hashes),
                 "doc_id": batch["doc_id"].astype("Int64").repeat(lengths).array,
                 "text_code": batch["text_code"].repeat(lengths).array,
-                "start": np.concatenate(starts).astype(np.int32)})
+                "number": np.concatenate([np.arange(n, dtype=np.int32) for n in lengths])})
 
-    return keyed(docs).mapInPandas(rows, "run long, doc_id long, text_code int, start int")
+    return keyed(docs).mapInPandas(rows, "run long, doc_id long, text_code int, number int")
 
 
 def repeated_runs(docs: DataFrame, run: int = RUN, least_words: int = LEAST_WORDS) -> DataFrame:
-    """``doc_id, text_code, starts``: where runs begin that occur earlier in the corpus.
+    """``doc_id, text_code, numbers``: the runs that occur earlier in the corpus.
 
     The first occurrence, by document id and position, is not among them.
     """
     runs = stored(sentence_runs(docs, run, least_words), "sentence_runs")
     repeated = runs.groupBy("run").count().filter("count > 1")
     again = stored(runs.join(repeated, "run", "left_semi"), "repeated_runs")
-    place = F.struct("doc_id", "text_code", "start")
+    place = F.struct("doc_id", "text_code", "number")
     first = again.groupBy("run").agg(F.min(place).alias("first"))
     return again.join(first, "run").filter(~place.eqNullSafe(F.col("first"))).groupBy(
-        "doc_id", "text_code").agg(F.collect_set("start").alias("starts"))
+        "doc_id", "text_code").agg(F.collect_set("number").alias("numbers"))
 
 
 def without_repeated_spans(docs: DataFrame, run: int = RUN, least_words: int = LEAST_WORDS) -> DataFrame:
     """``docs`` with every sentence removed that a repeated run covers, except its first occurrence.
 
     All columns and rows stay; a text that repeats others from end to end becomes empty.
-    Null texts stay null.  A text of fewer than ``run`` sentences has no run and stays as
-    it is.  Rows repeated exactly are one document, so they do not remove each other.
+    Null texts stay null.  A text of fewer than ``run`` sentences or ``least_words`` words
+    has no run and stays as it is.  Rows repeated exactly are one document, so they do not
+    remove each other.
     """
     repeated = stored(repeated_runs(docs, run, least_words), "repeats")
 
     @F.pandas_udf("string")
-    def cut(texts: pd.Series, starts: pd.Series) -> pd.Series:
-        def without(text: str | None, begins: np.ndarray | None) -> str | None:
-            if text is None or begins is None:
+    def cut(texts: pd.Series, numbers: pd.Series) -> pd.Series:
+        def without(text: str | None, again: np.ndarray | None) -> str | None:
+            if text is None or again is None:
                 return text
-            covered = {int(b) + i for b in begins for i in range(run)}
-            return "".join(s for i, s in enumerate(sentences(text)) if i not in covered)
-        return pd.Series([without(t, s) for t, s in zip(texts, starts, strict=True)], dtype=object)
+            parts = sentences(text)
+            begins, ends = run_bounds(word_counts(parts), run, least_words)
+            covered = {i for n in again for i in range(begins[n], ends[n])}
+            return "".join(s for i, s in enumerate(parts) if i not in covered)
+        return pd.Series([without(t, n) for t, n in zip(texts, numbers, strict=True)], dtype=object)
 
     joined = docs.join(repeated, same_document(docs, repeated), "left")
-    return joined.select(*(cut(docs["text"], repeated["starts"]).alias("text") if name == "text"
+    return joined.select(*(cut(docs["text"], repeated["numbers"]).alias("text") if name == "text"
                            else docs[name] for name in docs.columns))

@@ -76,6 +76,15 @@ def test_repeated_passages_go_and_the_first_stays(spark):
     assert all(found[i] == t for i, t in rows if i not in (11, 12))
 
 
+def test_repeated_passages_of_very_short_sentences_go_to_their_last_word(spark):
+    shouted = " ".join(f"{w}!!" for w in words(5, 60))
+    mixed = "One sentence of seven words stands here. Yes. No. Well. So."
+    rows = [(1, f"Begin. {shouted} End."), (2, f"Other start. {shouted} Other end."), (3, shouted),
+            (4, f"Before it. {mixed} After it."), (5, f"Ahead. {mixed} Behind.")]
+    found = {r["doc_id"]: r["text"] for r in repeated_spans.without_repeated_spans(docs(spark, rows)).collect()}
+    assert found == {1: rows[0][1], 2: "Other start. Other end.", 3: "", 4: rows[3][1], 5: "Ahead. Behind."}
+
+
 def test_packing_is_gapless_and_holds_the_ids_of_the_public_tokenizer(spark):
     rows = [*ODD[:4], (10, " ".join(words(3, 2000))), *((20 + i, " ".join(words(i, 40 * i))) for i in range(9))]
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
