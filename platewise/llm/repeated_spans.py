@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,6 +16,8 @@ from platewise.llm.storage import keyed, same_document, stored
 
 RUN = 3
 LEAST_WORDS = 8
+#: From how many words on a repeated passage goes even where it is only part of a sentence.
+PASSAGE = 50
 #: A sentence with its closing marks and the white space after it.
 SENTENCE = re.compile(r"[^.!?\n]*[.!?\n]+\s*|[^.!?\n]+")
 WORD = re.compile(r"\s*\S+\s*")
@@ -24,14 +27,17 @@ FACTOR = 0x9E3779B97F4A7C15
 INVERSE = pow(FACTOR, -1, 2**64)
 
 
-def sentences(text: str) -> list[str]:
-    """The sentences of a text, which add up to it.
+def text_parts(text: str) -> tuple[list[str], list[int]]:
+    """The parts of a text, which add up to it, and the places where sentences begin among them.
 
-    Those of more than ``LONG_SENTENCE`` words are cut after about every ``CLAUSE``-th
-    word.  The words themselves decide where, so a passage is cut alike wherever it stands.
+    A part is a sentence; those of more than ``LONG_SENTENCE`` words are cut after about
+    every ``CLAUSE``-th word.  The words themselves decide where, so a passage is cut alike
+    wherever it stands.  The text's end counts as a beginning, too.
     """
     found: list[str] = []
+    opening: list[int] = []
     for sentence in SENTENCE.findall(text):
+        opening.append(len(found))
         if sentence.count(" ") < LONG_SENTENCE:
             found.append(sentence)
             continue
@@ -43,7 +49,7 @@ def sentences(text: str) -> list[str]:
                 begin = end
         if begin < len(sentence):
             found.append(sentence[begin:])
-    return found
+    return found, [*opening, len(found)]
 
 
 def word_counts(parts: list[str]) -> np.ndarray:
@@ -51,11 +57,11 @@ def word_counts(parts: list[str]) -> np.ndarray:
 
 
 def run_bounds(words: np.ndarray, run: int, least_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where runs begin and end (excluded) in a text whose sentences have so many ``words``.
+    """Where runs begin and end (excluded) in a text whose parts have so many ``words``.
 
-    A run is the shortest one of at least ``run`` sentences and ``least_words`` words from
-    its first sentence on, or back from its last.  So the runs inside a passage that is
-    long enough cover all of it, however short its sentences are.
+    A run is the shortest one of at least ``run`` parts and ``least_words`` words from its
+    first part on, or back from its last.  So the runs inside a passage that is long enough
+    cover all of it, however short its sentences are.
     """
     total = np.concatenate([[0], np.cumsum(words)])
     place = np.arange(len(total))
@@ -76,6 +82,32 @@ def run_hashes(parts: list[str], begins: np.ndarray, ends: np.ndarray) -> np.nda
     return ((total[ends] - total[begins]) * inverse[begins]).view(np.int64)
 
 
+def repeated_parts(words: np.ndarray, opening: list[int], again: np.ndarray, run: int,
+                   least_words: int, passage: int) -> set[int]:
+    """The parts of a text to remove, given the numbers of its repeated runs.
+
+    Runs that follow each other are one stretch.  It goes as a whole if the passage behind
+    it can have ``passage`` words, counting that it may begin and end inside the parts next
+    to it.  A shorter one loses its whole sentences, if they are ``run`` at least with
+    ``least_words`` words; a phrase inside a sentence stays.
+    """
+    begins, ends = run_bounds(words, run, least_words)
+    total = np.concatenate([[0], np.cumsum(words)])
+    again = np.sort(again)
+    removed: set[int] = set()
+    for stretch in np.split(again, np.flatnonzero(np.diff(again) > 1) + 1):
+        begin, end = begins[stretch[0]], ends[stretch[-1]]
+        beside = sum(max(0, words[i] - 1) for i in (begin - 1, end) if 0 <= i < len(words))
+        if total[end] - total[begin] + beside < passage:
+            first = bisect_left(opening, begin)
+            last = bisect_right(opening, end) - 1
+            if last - first < run or total[opening[last]] - total[opening[first]] < least_words:
+                continue
+            begin, end = opening[first], opening[last]
+        removed.update(range(begin, end))
+    return removed
+
+
 def sentence_runs(docs: DataFrame, run: int = RUN, least_words: int = LEAST_WORDS) -> DataFrame:
     """``run, doc_id, text_code, number``: a hash of each run of sentences, numbered in each text.
 
@@ -86,7 +118,7 @@ def sentence_runs(docs: DataFrame, run: int = RUN, least_words: int = LEAST_WORD
         for batch in batches:
             hashes = []
             for text in batch["text"]:
-                parts = sentences(text)
+                parts, _ = text_parts(text)
                 hashes.append(run_hashes(parts, *run_bounds(word_counts(parts), run, least_words)))
             if not hashes:
                 continue
@@ -114,13 +146,16 @@ def repeated_runs(docs: DataFrame, run: int = RUN, least_words: int = LEAST_WORD
         "doc_id", "text_code").agg(F.collect_set("number").alias("numbers"))
 
 
-def without_repeated_spans(docs: DataFrame, run: int = RUN, least_words: int = LEAST_WORDS) -> DataFrame:
-    """``docs`` with every sentence removed that a repeated run covers, except its first occurrence.
+def without_repeated_spans(docs: DataFrame, run: int = RUN, least_words: int = LEAST_WORDS,
+                           passage: int = PASSAGE) -> DataFrame:
+    """``docs`` without the passages that occur earlier in the corpus.
+
+    These are ``run`` or more whole sentences of ``least_words`` words in all, and parts of
+    sentences in passages of about ``passage`` words or more.
 
     All columns and rows stay; a text that repeats others from end to end becomes empty.
-    Null texts stay null.  A text of fewer than ``run`` sentences or ``least_words`` words
-    has no run and stays as it is.  Rows repeated exactly are one document, so they do not
-    remove each other.
+    Null texts stay null, and a text too short for either kind of passage stays as it is.
+    Rows repeated exactly are one document, so they do not remove each other.
     """
     repeated = stored(repeated_runs(docs, run, least_words), "repeats")
 
@@ -129,10 +164,9 @@ def without_repeated_spans(docs: DataFrame, run: int = RUN, least_words: int = L
         def without(text: str | None, again: np.ndarray | None) -> str | None:
             if text is None or again is None:
                 return text
-            parts = sentences(text)
-            begins, ends = run_bounds(word_counts(parts), run, least_words)
-            covered = {i for n in again for i in range(begins[n], ends[n])}
-            return "".join(s for i, s in enumerate(parts) if i not in covered)
+            parts, opening = text_parts(text)
+            removed = repeated_parts(word_counts(parts), opening, again, run, least_words, passage)
+            return "".join(s for i, s in enumerate(parts) if i not in removed)
         return pd.Series([without(t, n) for t, n in zip(texts, numbers, strict=True)], dtype=object)
 
     joined = docs.join(repeated, same_document(docs, repeated), "left")

@@ -85,6 +85,19 @@ def test_repeated_passages_of_very_short_sentences_go_to_their_last_word(spark):
     assert found == {1: rows[0][1], 2: "Other start. Other end.", 3: "", 4: rows[3][1], 5: "Ahead. Behind."}
 
 
+def test_a_stock_phrase_stays_inside_its_sentences_and_a_long_passage_goes(spark):
+    phrase, passage = " ".join(words(6, 25)), " ".join(words(7, 90))
+    rows = [(1, f"{' '.join(words(8, 20))} {phrase} {' '.join(words(9, 20))}."),
+            (2, f"{' '.join(words(10, 20))} {phrase} {' '.join(words(11, 20))}."),
+            (3, f"{' '.join(words(12, 20))} {passage} {' '.join(words(13, 20))}."),
+            (4, f"{' '.join(words(14, 20))} {passage} {' '.join(words(15, 20))}.")]
+    found = {r["doc_id"]: r["text"] for r in repeated_spans.without_repeated_spans(docs(spark, rows)).collect()}
+    assert all(found[i] == t for i, t in rows[:3])
+    left = found[4].split()
+    assert left[:20] == words(14, 20) and " ".join(left[-20:]) == f"{' '.join(words(15, 20))}."
+    assert len(left) < 40 + 30
+
+
 def test_packing_is_gapless_and_holds_the_ids_of_the_public_tokenizer(spark):
     rows = [*ODD[:4], (10, " ".join(words(3, 2000))), *((20 + i, " ".join(words(i, 40 * i))) for i in range(9))]
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
