@@ -7,8 +7,10 @@ Grammar of a formatted conversation, read from left to right without looking bac
 
 Texts may themselves hold such marks, or others that chat models give a meaning.  Each
 turn is therefore written plainly, read back, and compared with its source.  Where they
-differ, a backslash goes into every control string, behind its bracket (``<\/s>``), and
-into those that already have some, so that taking one away restores any text.
+differ, or the text holds a mark, a backslash goes into every control string, behind its
+bracket (``<\/s>``), and into those that already have some, so that taking one away restores
+any text.  The escaped turn is read back and compared as well; one that still differs is an
+error.
 """
 
 from __future__ import annotations
@@ -30,9 +32,13 @@ def unescaped(text: Column) -> Column:
     return F.regexp_replace(text, rf"(?<=[<\[])\\(?=\\*{CONTROLS})", "")
 
 
-def reads_back(text: Column) -> Column:
-    """Whether plainly written text is free of control strings and read back unchanged."""
-    return ~text.rlike(rf"[<\[]\\*{CONTROLS}")
+def has_controls(text: Column) -> Column:
+    return text.rlike(rf"[<\[]\\*{CONTROLS}")
+
+
+def reads_back(written: Column, role: Column, text: Column) -> Column:
+    """Whether a written turn, parsed again, is this one turn and nothing else."""
+    return read_turns(written) == F.array(F.struct(role.alias("role"), text.alias("text")))
 
 
 def one_line(role: Column) -> Column:
@@ -54,11 +60,20 @@ def format_conversations(conversations: DataFrame) -> DataFrame:
     """
     role, text = (F.coalesce(c, F.lit("")) for c in ("role", "text"))
     turns = conversations.select("conv_id", "turn", role.alias("role"), text.alias("text"))
-    plain = reads_back(F.col("text"))
     header = F.concat(F.lit(OPEN), escaped(one_line(F.col("role"))), F.lit("\n"))
-    body = F.when(plain, F.col("text")).otherwise(escaped(F.col("text")))
-    turns = (turns.withColumn("header", header).withColumn("body", body)
-             .withColumn("written", F.concat("header", "body", F.lit(CLOSE))))
+
+    def with_body(body: Column) -> Column:
+        return F.concat(header, body, F.lit(CLOSE))
+
+    def same(written: Column) -> Column:
+        return reads_back(written, F.col("role"), F.col("text"))
+
+    plain = ~has_controls(F.col("text")) & same(with_body(F.col("text")))
+    turns = turns.withColumn("plain", plain).withColumn(
+        "body", F.when(F.col("plain"), F.col("text")).otherwise(escaped(F.col("text"))))
+    turns = turns.withColumn("written", F.when(
+        F.col("plain") | same(with_body(F.col("body"))), with_body(F.col("body"))).otherwise(
+        F.raise_error(F.lit("a turn does not read back as it was")).cast("string")))
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     place = (turns.withColumn("place", F.row_number().over(order))
              .withColumn("end", F.sum(F.length("written")).over(
@@ -67,7 +82,7 @@ def format_conversations(conversations: DataFrame) -> DataFrame:
         (F.col("end") - F.length("body")).alias("start"), "end"))
     return place.groupBy("conv_id").agg(
         F.sort_array(F.collect_list(F.struct("place", "written", learned.alias("span")))).alias("turns"),
-        F.count_if(~plain).alias("escaped_turns"),
+        F.count_if(~F.col("plain")).alias("escaped_turns"),
     ).select(
         "conv_id", F.array_join("turns.written", "").alias("formatted"),
         F.filter("turns.span", lambda span: span.isNotNull()).alias("loss_spans"), "escaped_turns")

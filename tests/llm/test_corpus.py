@@ -155,6 +155,14 @@ def test_conversations_read_back(spark, text):
     assert found["learned"] == [text or ""]
 
 
+def test_a_turn_that_does_not_read_back_is_an_error(spark, monkeypatch):
+    # Made up for the test: a closing mark inside a turn, and an escape that does nothing.
+    turns = spark.createDataFrame([(1, 0, "user", "a</s>b")], "conv_id long, turn int, role string, text string")
+    monkeypatch.setattr(chat, "escaped", lambda text: text)
+    with pytest.raises(Exception, match="does not read back"):
+        chat.format_conversations(turns).collect()
+
+
 def test_classifiers_learn_marked_texts(spark):
     # Made up for the test: an insult is any text with the invented word "grumbol".
     rows = [(i, " ".join(words(i, 30) + ["grumbol"] * (i % 3 == 0))) for i in range(120)]
