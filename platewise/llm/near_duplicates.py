@@ -97,7 +97,7 @@ def sketch(docs: DataFrame, words: int, trees: int, length: int) -> DataFrame:
             yield batch.assign(node=nodes, size=sizes, keys=keys)
 
     return keyed(docs).mapInPandas(
-        rows, "doc_id long, text_code int, node binary, size int, keys array<long>")
+        rows, "doc_id long, text_code binary, node binary, size int, keys array<long>")
 
 
 def similar_documents(docs: DataFrame, words: int = WORDS, similarity: float = SIMILARITY,

@@ -129,19 +129,20 @@ def sentence_runs(docs: DataFrame, run: int = RUN, least_words: int = LEAST_WORD
                 "text_code": batch["text_code"].repeat(lengths).array,
                 "number": np.concatenate([np.arange(n, dtype=np.int32) for n in lengths])})
 
-    return keyed(docs).mapInPandas(rows, "run long, doc_id long, text_code int, number int")
+    return keyed(docs).mapInPandas(rows, "run long, doc_id long, text_code binary, number int")
 
 
 def repeated_runs(docs: DataFrame, run: int = RUN, least_words: int = LEAST_WORDS) -> DataFrame:
     """``doc_id, text_code, numbers``: the runs that occur earlier in the corpus.
 
-    The first occurrence, by document id and position, is not among them.
+    The first occurrence, by document id and position, is not among them.  What is known of
+    each run is stored before it is joined, so that Spark can split a very common run.
     """
     runs = stored(sentence_runs(docs, run, least_words), "sentence_runs")
-    repeated = runs.groupBy("run").count().filter("count > 1")
+    repeated = stored(runs.groupBy("run").count().filter("count > 1").select("run"), "common_runs")
     again = stored(runs.join(repeated, "run", "left_semi"), "repeated_runs")
     place = F.struct("doc_id", "text_code", "number")
-    first = again.groupBy("run").agg(F.min(place).alias("first"))
+    first = stored(again.groupBy("run").agg(F.min(place).alias("first")), "first_runs")
     return again.join(first, "run").filter(~place.eqNullSafe(F.col("first"))).groupBy(
         "doc_id", "text_code").agg(F.collect_set("number").alias("numbers"))
 

@@ -16,20 +16,29 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def text_code(doc_id: Column, text: Column) -> Column:
+    """A digest that tells documents with equal or no ids apart; null texts count as empty.
+
+    It has 128 bits for documents without an id, which it alone names, and 64 for others.
+    """
+    digest = F.unhex(F.md5(F.coalesce(text, F.lit(""))))
+    return F.when(doc_id.isNull(), digest).otherwise(F.substring(digest, 1, 8))
+
+
 def keyed(docs: DataFrame) -> DataFrame:
     """``doc_id, text_code, text`` with null texts as empty ones.
 
     ``doc_id`` and ``text_code`` together name a row: documents without an id or with
     the id of another one stay apart, while rows repeated exactly are one document.
     """
-    text = F.coalesce("text", F.lit(""))
-    return docs.select("doc_id", F.hash(text).alias("text_code"), text.alias("text"))
+    return docs.select("doc_id", text_code(F.col("doc_id"), F.col("text")).alias("text_code"),
+                       F.coalesce("text", F.lit("")).alias("text"))
 
 
 def same_document(docs: DataFrame, decisions: DataFrame) -> Column:
     """Join condition between rows of ``docs`` and a table with ``doc_id, text_code``."""
-    code = F.hash(F.coalesce(docs["text"], F.lit("")))
-    return docs["doc_id"].eqNullSafe(decisions["doc_id"]) & (code == decisions["text_code"])
+    return (docs["doc_id"].eqNullSafe(decisions["doc_id"])
+            & (text_code(docs["doc_id"], docs["text"]) == decisions["text_code"]))
 
 
 def without_dropped(docs: DataFrame, dropped: DataFrame) -> DataFrame:

@@ -68,6 +68,13 @@ def test_similar_documents_match_brute_force(spark):
     assert {r["doc_id"]: r["n_links"] for r in found} == links
 
 
+def test_documents_without_id_stay_apart_when_short_hashes_of_their_texts_are_equal(spark):
+    rows = [(None, "fqwia dhexlo"), (None, "xbqcm rqjeyn")]
+    table = docs(spark, rows)
+    assert table.select(F.hash("text")).distinct().count() == 1
+    assert near_duplicates.similar_documents(table).count() == 2
+
+
 def test_repeated_passages_go_and_the_first_stays(spark):
     passage = " ".join(f"{' '.join(words(s, 6))}." for s in range(12))
     rows = [*ODD, (10, f"Begin here. {passage} End."), (11, f"Other start. {passage} Other end."), (12, passage)]
