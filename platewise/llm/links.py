@@ -18,7 +18,7 @@ Compare = Callable[[list, np.ndarray, np.ndarray], np.ndarray]
 
 
 def intersections(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray,
-                  columns: int = 4096) -> np.ndarray:
+                  columns: int = 1024) -> np.ndarray:
     """Sizes of the intersections of ``sets[left]`` with ``sets[right]``, as a matrix."""
     total = np.zeros((len(left), len(right)), np.float32)
     row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])

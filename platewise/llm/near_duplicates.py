@@ -21,7 +21,10 @@ TREES = 10
 LABEL = 8
 RECALL = 0.999
 ROWS_PER_BLOCK = 1000
-SHINGLES_PER_BLOCK = 2_000_000
+SHINGLES_PER_BLOCK = 500_000
+KEPT_WORDS = 50_000
+#: Texts worked on before their results leave the Python worker.
+ROWS_PER_STEP = 100
 
 
 def prefix_length(trees: int, label: int, similarity: float, recall: float) -> int:
@@ -42,7 +45,7 @@ class WordHashes(dict):
 
     def __missing__(self, word: str) -> int:
         value = xxhash.xxh64_intdigest(word)
-        if len(self) < 400_000 and len(word) < 64:
+        if len(self) < KEPT_WORDS and len(word) < 64:
             self[word] = value
         return value
 
@@ -76,9 +79,10 @@ def sketch(docs: DataFrame, words: int, trees: int, length: int) -> DataFrame:
     mix = random.integers(1, 2**63, (trees, length), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        steps = (batch[i:i + ROWS_PER_STEP] for batch in batches for i in range(0, len(batch), ROWS_PER_STEP))
+        for batch in steps:
             nodes, sizes, keys = [], [], []
-            for text in batch.pop("text"):
+            for text in batch["text"]:
                 runs = shingles(text, words)
                 sizes.append(len(runs))
                 if not len(runs):
@@ -91,10 +95,11 @@ def sketch(docs: DataFrame, words: int, trees: int, length: int) -> DataFrame:
                     orders = runs[start:start + 4096, None] * factors
                     orders ^= orders >> np.uint64(32)
                     minima = np.minimum(minima, orders.min(axis=0))
-                steps = (minima.reshape(trees, length) + np.uint64(1)) * mix
-                prefix = np.bitwise_xor.reduce(steps ^ (steps >> np.uint64(31)), axis=1)
+                label = (minima.reshape(trees, length) + np.uint64(1)) * mix
+                prefix = np.bitwise_xor.reduce(label ^ (label >> np.uint64(31)), axis=1)
                 keys.append(prefix.view(np.int64))
-            yield batch.assign(node=nodes, size=sizes, keys=keys)
+            yield batch.drop(columns="text").assign(node=nodes, size=sizes, keys=keys)
+        _HASHES.clear()
 
     return keyed(docs).mapInPandas(
         rows, "doc_id long, text_code binary, node binary, size int, keys array<long>")
@@ -126,8 +131,11 @@ def similar_documents(docs: DataFrame, words: int = WORDS, similarity: float = S
         "node", "copies", "keys", "buckets", "first.doc_id", "first.text_code"), "candidates")
 
     @F.pandas_udf("binary")
-    def payload(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: shingles(text, words).tobytes())
+    def payload(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            for start in range(0, len(texts), ROWS_PER_STEP):
+                yield texts[start:start + ROWS_PER_STEP].map(lambda text: shingles(text, words).tobytes())
+        _HASHES.clear()
 
     def compare(sets: list, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         sets = [np.frombuffer(s, np.uint64) for s in sets]

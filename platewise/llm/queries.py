@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.llm import (
+    alignment,
     chat,
     embeddings,
     exact_dedup,
+    fill_in_middle,
     language,
     near_duplicates,
     packing,
@@ -17,6 +19,7 @@ from platewise.llm import (
     token_lengths,
     toxicity,
 )
+from platewise.llm.storage import stored
 from platewise.session import new_output_path
 
 
@@ -102,3 +105,22 @@ def piece_digests(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def token_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document."""
+    docs = documents(spark, folder)
+    groups = F.when(F.col("n_a") == 0, "").otherwise(F.sha2("groups", 256))
+    aligned = stored(alignment.aligned_texts(docs).withColumn("groups_sha256", groups).drop("groups"),
+                     "aligned_texts")
+    return alignment.aligned_documents(docs, aligned).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def texts_with_moved_middle(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document cut between lines and rearranged for filling in its middle, as digests."""
+    moved = fill_in_middle.fill_in_middle(documents(spark, folder))
+    return moved.select(
+        "doc_id", F.col("units").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))

@@ -47,12 +47,13 @@ class Classifier:
         weights, bias = self.weights, self.bias
 
         @F.pandas_udf("double")
-        def scores(texts: pd.Series) -> pd.Series:
-            sums = []
-            for value in texts.fillna(""):
-                slots = ngram_slots(value)
-                sums.append(weights[np.unique(slots[weights[slots] != 0])].sum())
-            return pd.Series(1 / (1 + np.exp(-np.clip(np.array(sums, float) + bias, -500, 500))))
+        def scores(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            for texts in batches:
+                sums = np.zeros(len(texts))
+                for i, value in enumerate(texts):
+                    slots = ngram_slots(value or "")
+                    sums[i] = weights[np.unique(slots[weights[slots] != 0])].sum()
+                yield pd.Series(1 / (1 + np.exp(-np.clip(sums + bias, -500, 500))))
 
         return scores(text)
 

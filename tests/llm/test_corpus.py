@@ -106,7 +106,7 @@ def test_a_stock_phrase_stays_inside_its_sentences_and_a_long_passage_goes(spark
 
 
 def test_packing_is_gapless_and_holds_the_ids_of_the_public_tokenizer(spark):
-    rows = [*ODD[:4], (10, " ".join(words(3, 2000))), *((20 + i, " ".join(words(i, 40 * i))) for i in range(9))]
+    rows = [*ODD[:4], (6, "ends <|endoftext|> begins"), (10, " ".join(words(3, 2000))), *((20 + i, " ".join(words(i, 40 * i))) for i in range(9))]
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     ids = {i: np.array([*tokenizer.encode(t or "", add_special_tokens=False).ids, 0], "<u4") for i, t in rows}
     found = packing.pack(docs(spark, rows)).collect()
