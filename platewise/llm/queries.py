@@ -14,6 +14,7 @@ from platewise.llm import (
     language,
     near_duplicates,
     packing,
+    pages,
     pieces,
     repeated_spans,
     token_lengths,
@@ -124,3 +125,9 @@ def texts_with_moved_middle(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.col("units").alias("n"), "form", "prefix_chars", "middle_chars",
         F.sha2("output", 256).alias("output_sha256"),
         F.sha2(fill_in_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return pages.main_texts(spark.read.parquet(f"{folder}/pages.parquet")).withColumn(
+        "n_chars", F.length("text").cast("long"))
