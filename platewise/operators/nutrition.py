@@ -182,32 +182,23 @@ def protein_distribution(meals: DataFrame, subjects: DataFrame, start, end) -> D
     once = distinct_meals_on_days(days).withColumn(
         "local_time", wall_clock(F.col("meal_time"), F.col("zone")))
     qualifies = F.coalesce(F.col("protein_g") > PROTEIN_MEAL_MIN_G, F.lit(False))
-    day_end = 23 + 59 / 60
-    q = once.filter(qualifies).withColumn("h", _clock_hours(F.col("local_time")))
-    w = Window.partitionBy("subject_id", "day").orderBy("meal_time", "meal_id")
-    q = q.withColumn("gap", F.greatest(
-        F.col("h") - F.coalesce(F.lag("h").over(w), F.lit(6.0)), F.lit(0.0)))
-    q_day = q.groupBy("subject_id", "day").agg(
-        F.max("gap").alias("max_gap"),
-        F.max_by("h", F.struct("meal_time", "meal_id")).alias("last_h"),
-        F.count(F.lit(1)).alias("qualifying_meals"),
-        F.count_if(F.col("protein_g") >= PROTEIN_LARGE_MEAL_G).alias("meals_30g"),
-        F.array_sort(F.collect_list(F.struct(
-            "meal_time", "meal_id", "local_time", "meal_type", "protein_g"))).alias("items"))
-    all_day = once.groupBy("subject_id", "day").agg(F.sum("protein_g").alias("total_protein_g"))
-    out = all_day.join(q_day, ["subject_id", "day"], "left")
-    gap = F.when(F.col("qualifying_meals").isNull(), F.lit(day_end - 6.0)).otherwise(
-        F.greatest(F.col("max_gap"), F.greatest(F.lit(day_end) - F.col("last_h"), F.lit(0.0))))
-    return out.select(
-        "subject_id", "day", "total_protein_g",
-        F.coalesce(F.col("qualifying_meals"), F.lit(0)).cast("int").alias("qualifying_meals"),
-        F.coalesce(F.col("meals_30g"), F.lit(0)).cast("int").alias("meals_30g"),
-        gap.alias("longest_gap_h"),
-        F.coalesce(F.transform("items", lambda x: F.struct(
+    meal = F.struct("meal_time", "meal_id", "local_time", "meal_type", "protein_g",
+                    _clock_hours(F.col("local_time")).alias("h"))
+    days = once.groupBy("subject_id", "day").agg(
+        F.sum("protein_g").alias("total"),
+        F.array_sort(F.collect_list(F.when(qualifies, meal))).alias("items"))
+    hours = F.concat(F.array(F.lit(6.0)), F.col("items.h"), F.array(F.lit(23 + 59 / 60)))
+    gaps = F.zip_with(F.slice("hours", 2, F.size("items") + 1),
+                      F.slice("hours", 1, F.size("items") + 1), lambda later, before: later - before)
+    return days.withColumn("hours", hours).select(
+        "subject_id", "day",
+        F.coalesce("total", F.lit(0)).cast("decimal(16,2)").alias("total_protein_g"),
+        F.size("items").alias("qualifying_meals"),
+        F.size(F.filter("items", lambda x: x["protein_g"] >= PROTEIN_LARGE_MEAL_G)).alias("meals_30g"),
+        F.greatest(F.array_max(gaps), F.lit(0.0)).alias("longest_gap_h"),
+        F.transform("items", lambda x: F.struct(
             x["local_time"].alias("local_time"), x["meal_type"].alias("meal_type"),
-            x["protein_g"].alias("protein_g"))),
-            F.array().cast("array<struct<local_time:timestamp_ntz,meal_type:string,"
-                           "protein_g:decimal(6,2)>>")).alias("qualifying"))
+            x["protein_g"].alias("protein_g"))).alias("qualifying"))
 
 
 def underreported_days(meals: DataFrame, subjects: DataFrame, as_of, days: int = 7,

@@ -20,7 +20,7 @@ WITH m AS (
            list({'local_time': local_time, 'meal_type': meal_type, 'protein_g': protein_g} ORDER BY meal_time, meal_id) AS qualifying
     FROM g GROUP BY subject_id, day
 ), a AS (
-    SELECT subject_id, day, CAST(sum(protein_g) AS DECIMAL(16,2)) AS total_protein_g FROM f GROUP BY subject_id, day
+    SELECT subject_id, day, CAST(coalesce(sum(protein_g), 0) AS DECIMAL(16,2)) AS total_protein_g FROM f GROUP BY subject_id, day
 )
 SELECT a.subject_id, a.day, a.total_protein_g,
        CAST(coalesce(qualifying_meals, 0) AS INTEGER) AS qualifying_meals,
