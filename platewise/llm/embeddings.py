@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from platewise.functions.components import connected_components
 from platewise.llm.links import links_between, shared_buckets
-from platewise.llm.storage import stored
+from platewise.llm.storage import from_sortable, sortable, stored
 
 SIMILARITY = 0.98
 DIRECTIONS = 256
@@ -97,23 +97,24 @@ def close_vectors(vectors: DataFrame, similarity: float = SIMILARITY) -> DataFra
     table = stored(prepared(vectors).dropDuplicates(["vec_id", "node"]), "vectors")
     copies = table.groupBy("node").agg(
         F.count(F.lit(1)).alias("copies"), F.min("vec_id").alias("smallest"))
-    nodes = stored(table.join(copies, "node").filter("vec_id = smallest").withColumn("size", F.lit(1)),
-                   "distinct_vectors")
+    # From here on a node's name begins with its smallest id, so a component's name tells its id.
+    nodes = stored(table.join(copies, "node").filter("vec_id = smallest").select(
+        F.concat(sortable(F.col("smallest")), "node").alias("node"), "keys", "payload", "copies",
+        F.lit(1).alias("size"), F.col("node").alias("digest")), "distinct_vectors")
     meeting = shared_buckets(nodes, ROWS_PER_BLOCK, ROWS_PER_BLOCK)
 
     def compare(units: list, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         table = np.frombuffer(b"".join(units)).reshape(len(units), -1)
         return table[left] @ table[right].T >= similarity
 
-    found = stored(links_between(nodes.join(meeting, "node"), compare), "vector_links")
+    found = stored(links_between(nodes.drop("digest").join(meeting, "node"), compare), "vector_links")
     groups = connected_components(
         found.select(F.col("node").alias("src"), F.col("neighbour").alias("dst")))
     linked = found.groupBy("node").agg(F.sum("links").alias("links"))
-    grouped = (nodes.select("node", "copies", "smallest").join(linked, "node", "left")
-               .join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")))
-    components = grouped.groupBy("component").agg(F.min("smallest").alias("component_id"))
-    decided = grouped.join(components, "component").select(
-        "node", "component_id", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
+    decided = nodes.select("node", "digest", "copies").join(linked, "node", "left").join(
+        groups, "node", "left").select(
+        F.col("digest").alias("node"), from_sortable(F.coalesce("component", "node")).alias("component_id"),
+        (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
     links = table.select("vec_id", "node").join(decided, "node").drop("node")
     component = F.coalesce("component_id", "vec_id")
     return vectors.select(F.col("vec_id").cast("long")).distinct().join(links, "vec_id", "left").select(

@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 
 from platewise.functions.components import connected_components
 from platewise.llm.links import intersections, links_between, shared_buckets
-from platewise.llm.storage import keyed, same_document, stored, without_repeated_rows
+from platewise.llm.storage import (
+    from_sortable,
+    keyed,
+    same_document,
+    sortable,
+    stored,
+    without_repeated_rows,
+)
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -121,10 +128,12 @@ def similar_documents(docs: DataFrame, words: int = WORDS, similarity: float = S
     length = prefix_length(trees, label, similarity, recall)
     sketches = stored(sketch(docs, words, trees, length).dropDuplicates(["doc_id", "text_code"]),
                       "sketches")
+    # A set is named after its first document, so the smallest name in a component is its class.
+    mine = F.concat(sortable(F.col("doc_id")), "text_code")
     classes = stored(
-        sketches.filter("node IS NOT NULL").groupBy("node").agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.min(F.struct(F.col("doc_id").isNull().alias("anonymous"), "doc_id", "text_code")).alias("first"),
+        sketches.filter("node IS NOT NULL").groupBy(F.col("node").alias("ngrams")).agg(
+            F.count(F.lit(1)).alias("copies"), F.min(mine).alias("node"),
+            F.min_by(F.struct("doc_id", "text_code"), mine).alias("first"),
             F.first("size").alias("size"), F.first("keys").alias("keys")), "ngram_sets")
     meeting = shared_buckets(classes, ROWS_PER_BLOCK, SHINGLES_PER_BLOCK)
     sources = stored(classes.join(meeting, "node").select(
@@ -151,15 +160,11 @@ def similar_documents(docs: DataFrame, words: int = WORDS, similarity: float = S
     groups = connected_components(
         found.select(F.col("node").alias("src"), F.col("neighbour").alias("dst")))
     linked = found.groupBy("node").agg(F.sum("links").alias("links"))
-    grouped = (classes.select("node", "copies", "first").join(linked, "node", "left")
-               .join(groups, "node", "left")
-               .withColumn("component", F.coalesce("component", "node")))
-    smallest = grouped.groupBy("component").agg(F.min("first").alias("stays"))
-    decided = grouped.join(smallest, "component").select(
-        "node", "stays", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("links"))
-    mine = F.struct(F.col("doc_id").isNull().alias("anonymous"), "doc_id", "text_code")
+    decided = classes.select("node", "ngrams", "copies").join(linked, "node", "left").join(
+        groups, "node", "left").select(
+        F.col("ngrams").alias("node"), F.coalesce("component", "node").alias("stays"),
+        (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("links"))
     return (sketches.select("doc_id", "text_code", "node").join(decided, "node", "left")
             .withColumn("stays", F.coalesce("stays", mine))
-            .select("doc_id", "text_code", F.col("stays.doc_id").alias("class_id"),
-                    F.coalesce("links", F.lit(0)).alias("n_links"),
-                    F.col("stays").eqNullSafe(mine).alias("kept")))
+            .select("doc_id", "text_code", from_sortable(F.col("stays")).alias("class_id"),
+                    F.coalesce("links", F.lit(0)).alias("n_links"), (F.col("stays") == mine).alias("kept")))

@@ -198,6 +198,6 @@ def pack(docs: DataFrame, vocabulary: str | None = None, context: int = CONTEXT)
     ranked = row_number_within(
         cut.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(buckets))),
         ["length"], "bucket", order, out="rank")
-    return ranked.select(*cut.columns, F.col("rank").cast("long")).mapInPandas(
+    return ranked.select(*cut.columns, "rank").mapInPandas(
         assign, "doc_id long, piece int, start long, length long, ids_crc32 long, "
                 "sequence_id long, offset long")

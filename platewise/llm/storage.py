@@ -25,6 +25,19 @@ def text_code(doc_id: Column, text: Column) -> Column:
     return F.when(doc_id.isNull(), digest).otherwise(F.substring(digest, 1, 8))
 
 
+def sortable(number: Column) -> Column:
+    """A long as nine bytes that sort like it; null is a single byte and sorts last."""
+    flipped = F.hex(number.cast("long").bitwiseXOR(F.lit(-2**63)))
+    return F.unhex(F.when(number.isNull(), "01").otherwise(F.concat(F.lit("00"), F.lpad(flipped, 16, "0"))))
+
+
+def from_sortable(name: Column) -> Column:
+    """The long at the beginning of a name made with :func:`sortable`."""
+    code = F.hex(F.substring(name, 1, 9))
+    number = F.conv(F.substring(code, 3, 16), 16, -10).cast("long").bitwiseXOR(F.lit(-2**63))
+    return F.when(code.startswith("00"), number)
+
+
 def keyed(docs: DataFrame) -> DataFrame:
     """``doc_id, text_code, text`` with null texts as empty ones.
 

@@ -6,6 +6,7 @@ import itertools
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -50,6 +51,29 @@ def test_equal_texts_keep_the_largest_id_and_later_batches_meet_the_index(spark)
     assert index.add(docs(spark, []).limit(0)).count() == 0
 
 
+def test_an_index_is_found_again_by_its_path(spark):
+    path = new_output_path(spark, "test_index")
+    exact_dedup.DigestIndex(spark, path, buckets=3).add(docs(spark, [(1, "One"), (None, "two"), (None, "TWO")]))
+    for table in spark.catalog.listTables():  # as in a session that never saw it; the files stay
+        if table.name.startswith("digests_"):
+            spark.sql(f"DROP TABLE {table.name}")
+    index = exact_dedup.DigestIndex(spark, path)
+    assert index.digests().count() == 2
+    found = {(r["doc_id"], r["kept"]) for r in index.add(docs(spark, [(1, "One"), (2, "ONE"), (3, "new")])).collect()}
+    assert found == {(1, True), (2, False), (3, True)}
+    again = index.add(docs(spark, [(None, "two"), (None, "TWO"), (None, "Two")])).collect()
+    assert sorted((r["group_size"], r["kept"]) for r in again) == [(3, False), (3, False), (3, True)]
+
+
+def smallest_reachable(links: list[tuple[int, int]], nodes) -> dict[int, int]:
+    """The smallest number that a walk over the links finds from each node."""
+    found = {n: n for n in nodes}
+    for _ in nodes:
+        for a, b in links:
+            found[a] = found[b] = min(found[a], found[b])
+    return found
+
+
 def test_similar_documents_match_brute_force(spark):
     base = words(1, 60)
     rows = list(ODD)
@@ -59,13 +83,14 @@ def test_similar_documents_match_brute_force(spark):
             text[j] = f"new{i}{j}"
         rows.append((10 + i, " ".join(text)))
     sets = {i: set(near_duplicates.shingles(t or "").tolist()) for i, t in rows}
-    links = {i: 0 for i in sets}
-    for a, b in itertools.combinations(sets, 2):
-        if sets[a] and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
-            links[a] += 1
-            links[b] += 1
+    links = [(a, b) for a, b in itertools.combinations(sets, 2)
+             if sets[a] and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
+    counts = Counter(itertools.chain(*links))
+    classes = smallest_reachable([p for p in links if None not in p], [i for i in sets if i is not None])
     found = near_duplicates.similar_documents(docs(spark, rows)).collect()
-    assert {r["doc_id"]: r["n_links"] for r in found} == links
+    assert {r["doc_id"]: r["n_links"] for r in found} == {i: counts[i] for i in sets}
+    assert {r["doc_id"]: r["class_id"] for r in found} == {**classes, None: None}
+    assert all(r["kept"] == (r["doc_id"] == r["class_id"]) for r in found)
 
 
 def test_documents_without_id_stay_apart_when_short_hashes_of_their_texts_are_equal(spark):
@@ -131,14 +156,16 @@ def test_close_vectors_match_brute_force(spark):
     centre = rng.normal(size=32)
     table = [(i, (centre + rng.normal(size=32) * 0.1 * (i % 4)).tolist(), i % 2) for i in range(40)]
     table += [(50, None, 1), (51, [0.0] * 32, 1), (52, [float("nan")] * 32, 1), (53, centre.tolist(), None)]
+    table.append((-3, table[8][1], 0))
     found = embeddings.close_vectors(spark.createDataFrame(table, "vec_id long, embedding array<float>, label int"))
-    links = {i: 0 for i, *_ in table}
-    for (a, x, p), (b, y, q) in itertools.combinations(table[:40], 2):
+    links = []
+    for (a, x, p), (b, y, q) in itertools.combinations([*table[:40], table[-1]], 2):
         x, y = np.float32(x).astype(float), np.float32(y).astype(float)
         if p == q and x @ y / np.linalg.norm(x) / np.linalg.norm(y) >= 0.98:
-            links[a] += 1
-            links[b] += 1
-    assert {r["vec_id"]: r["n_links"] for r in found.collect()} == links
+            links.append((a, b))
+    counts, components = Counter(itertools.chain(*links)), smallest_reachable(links, [i for i, *_ in table])
+    assert {tuple(r) for r in found.collect()} == {
+        (i, counts[i], components[i], components[i] == i) for i, *_ in table}
 
 
 def test_pieces_equal_the_public_library_and_decode_back(spark):
