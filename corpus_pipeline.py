@@ -34,7 +34,7 @@ def drop_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without the passages of earlier ones, and without those left empty by that."""
+    """Documents without the passages of earlier ones; those that are empty then, or were, go."""
     cut = repeated_spans.without_repeated_spans(docs)
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

@@ -46,7 +46,7 @@ def running_total(df: DataFrame, keys: Sequence[str], bucket: str, order: Sequen
 
 def row_number_within(df: DataFrame, keys: Sequence[str], bucket: str, order: Sequence[Column],
                       out: str = "rank", bucket_descending: bool = False) -> DataFrame:
-    """Add ``out``: 1-based position of each row within its key, in bucket-then-order order."""
+    """Add ``out`` (long): 1-based position of each row within its key, in bucket-then-order order."""
     keys = list(keys)
     in_bucket = Window.partitionBy(*keys, bucket).orderBy(*order)
     df = (df.withColumn("_rn_in", F.row_number().over(in_bucket))
@@ -58,5 +58,5 @@ def row_number_within(df: DataFrame, keys: Sequence[str], bucket: str, order: Se
                    .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
                .drop("_rn_b"))
     return (df.join(offsets, [*keys, bucket])
-            .withColumn(out, (F.col("_rn_in") + F.col("_rn_off")).cast("int"))
+            .withColumn(out, F.col("_rn_in") + F.col("_rn_off"))
             .drop("_rn_in", "_rn_b", "_rn_off"))

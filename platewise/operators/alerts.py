@@ -201,7 +201,7 @@ def resolved_alerts(episodes: DataFrame, as_of, days: int = 30) -> DataFrame:
     ranked = row_number_within(closed, ["subject_id"], "resolved_at",
                                [F.col("nutrient"), F.col("episode").desc()],
                                bucket_descending=True)
-    return ranked.select("subject_id", "rank", "nutrient", "episode", "weeks_below",
+    return ranked.select("subject_id", F.col("rank").cast("int").alias("rank"), "nutrient", "episode", "weeks_below",
                          "escalation_level", "resolved_at")
 
 

@@ -134,9 +134,12 @@ def list_meals(meals: DataFrame, subjects: DataFrame, start, end) -> DataFrame:
     days = meals_on_days(meals, subjects, start, end, strict=True)
     once = distinct_meals_on_days(days).withColumn(
         "local_time", wall_clock(F.col("meal_time"), F.col("zone")))
-    ranked = row_number_within(once, ["subject_id"], "day", [F.col("meal_time"), F.col("meal_id")])
+    hour = F.date_trunc("hour", "meal_time")  # a shared account's day is too much for one task
+    ranked = row_number_within(once.withColumn("hour", hour), ["subject_id"], "hour",
+                               [F.col("meal_time"), F.col("meal_id")])
     return ranked.select(
-        "subject_id", "meal_id", F.col("day").alias("strict_day"), "local_time", "rank",
+        "subject_id", "meal_id", F.col("day").alias("strict_day"), "local_time",
+        F.col("rank").cast("int").alias("rank"),
         "meal_type", "description", "is_on_plan", "calories", "protein_g", "carbs_g", "fat_g",
         "fiber_g", "calcium_mg", "iron_mg", "magnesium_mg", "potassium_mg", "sodium_mg",
         "vitamin_c_mg", "vitamin_d_mcg", "vitamin_b12_mcg", "zinc_mg", "notes", "cooking_state",

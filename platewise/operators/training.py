@@ -43,7 +43,7 @@ def list_workouts(workouts: DataFrame, workout_sets: DataFrame, start, end) -> D
     ranked = row_number_within(out, ["subject_id"], "workout_date", [F.col("workout_id").desc()],
                                bucket_descending=True)
     return ranked.select("subject_id", "workout_id", "workout_date", "workout_type", "skipped",
-                         "set_count", "rank")
+                         "set_count", F.col("rank").cast("int").alias("rank"))
 
 
 def training_volume(subjects: DataFrame, workouts: DataFrame, workout_sets: DataFrame,
