@@ -38,7 +38,7 @@ class DigestIndex:
         self._spark, self._path = spark, f"{path}/digests"
         settings = stored_rows(spark, f"{path}/settings", _SETTINGS).first()
         if settings is None:
-            spark.createDataFrame([(buckets,)], _SETTINGS).coalesce(1).write.parquet(f"{path}/settings")
+            spark.range(1).select(F.lit(buckets).alias("buckets")).write.parquet(f"{path}/settings")
         self._buckets = settings["buckets"] if settings else buckets
         self._table = f"digests_{hashlib.md5(path.encode()).hexdigest()}"
         spark.sql(f"CREATE TABLE IF NOT EXISTS {self._table} (digest BINARY, keep_id BIGINT, keep_code BINARY) "

@@ -2,12 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.session import new_output_path
 
 
+#: Spark's setting for how much data goes to a Python worker at once.
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def hand_over_in_small_batches(spark: SparkSession, size: str = "4m") -> None:
+    """Let this session pass texts to Python a few megabytes at a time, not 10,000 rows.
+
+    Python workers stay alive between stages and keep the memory of their largest batch.
+    A size that the application was started with stays as it is.
+    """
+    if not spark.sparkContext.getConf().contains(BATCH_SETTING):
+        spark.conf.set(BATCH_SETTING, size)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to shared storage and read back, which cuts its lineage."""
     spark = df.sparkSession
