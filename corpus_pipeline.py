@@ -10,12 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.llm import exact_dedup, near_duplicates, packing, repeated_spans, toxicity
-from platewise.llm.storage import stored, without_dropped, without_repeated_rows
+from platewise.llm.storage import (
+    hand_over_in_small_batches,
+    stored,
+    without_dropped,
+    without_repeated_rows,
+)
 from platewise.session import new_output_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that a classifier fitted to the stored labels does not find toxic."""
+    hand_over_in_small_batches(spark)
     model = toxicity.learn_toxicity(docs, spark.read.parquet(f"{folder}/labels.parquet"))
     return docs.filter(model.score(docs["text"]) < toxicity.THRESHOLD)
 
@@ -29,12 +35,14 @@ def drop_equal(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near copies."""
+    hand_over_in_small_batches(spark)
     dropped = near_duplicates.similar_documents(docs).filter("NOT kept").select("doc_id", "text_code")
     return without_dropped(docs, stored(dropped, "dropped"))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the passages of earlier ones; those that are empty then, or were, go."""
+    hand_over_in_small_batches(spark)
     cut = repeated_spans.without_repeated_spans(docs)
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
@@ -43,6 +51,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The place of every document in training sequences."""
+    hand_over_in_small_batches(spark)
     return packing.pack(docs)
 
 
