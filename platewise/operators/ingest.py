@@ -79,25 +79,32 @@ def classify_meal_adds(changes: DataFrame, subjects: DataFrame, meals: DataFrame
         F.when(F.col("description").isNull(), F.lit("missing_description")),
         F.when(~F.col("numbers_fit"), F.lit("number_too_large")),
         *[F.when(F.length(c) > n, F.lit(f"{c}_too_long")) for c, n in TEXT_LIMITS.items()]))
-    return adds.select("change_id", *_meal_row(F.col("parsed_time")), "time_text",
+    return adds.select("change_id", "seq", *_meal_row(F.col("parsed_time")), "time_text",
                        reasons.alias("reasons"))
 
 
-def ingest_meals(changes: DataFrame, subjects: DataFrame, meals: DataFrame) -> DataFrame:
-    """Accepted new meals from the call feed (reruns add nothing once they are stored)."""
-    classified = classify_meal_adds(changes, subjects, meals)
+def accepted_adds(classified: DataFrame) -> DataFrame:
+    """The new meals among classified ``add`` calls."""
     return classified.filter(F.size("reasons") == 0).select(*MEALS.fieldNames())
 
 
-def rejected_meal_adds(changes: DataFrame, subjects: DataFrame, meals: DataFrame) -> DataFrame:
-    classified = classify_meal_adds(changes, subjects, meals)
+def rejected_adds(classified: DataFrame) -> DataFrame:
+    """The ``add`` calls that give no meal, with all reasons."""
     return classified.filter(F.size("reasons") > 0).select(
         "change_id", "meal_id", "subject_id", "time_text", "description",
         F.col("reasons")[0].alias("reason"), "reasons")
 
 
-def _patches(changes: DataFrame, meals: DataFrame, subjects: DataFrame) -> DataFrame:
-    """Distinct patch calls with their parsed fields, in the zone of the targeted meal's subject."""
+def ingest_meals(changes: DataFrame, subjects: DataFrame, meals: DataFrame) -> DataFrame:
+    """Accepted new meals from the call feed (reruns add nothing once they are stored)."""
+    return accepted_adds(classify_meal_adds(changes, subjects, meals))
+
+
+def classify_patches(changes: DataFrame, meals: DataFrame, subjects: DataFrame) -> DataFrame:
+    """Distinct patch calls with their parsed fields and ``outcome``.
+
+    Times are read in the zone of the targeted meal's subject.
+    """
     patches = changes.filter(F.col("op") == "patch").dropDuplicates(["change_id"])
     targeted = patches.select("meal_id").distinct()
     owners = distinct_meals(meals.select("meal_id", "subject_id").join(targeted, "meal_id", "left_semi")) \
@@ -105,39 +112,43 @@ def _patches(changes: DataFrame, meals: DataFrame, subjects: DataFrame) -> DataF
     found = patches.join(owners, "meal_id", "left")
     found = with_zone(found, subjects, subject_col="meal_subject")
     fields = sum((F.col(c).isNotNull().cast("int") for c in EDITABLE), F.lit(0))
+    outcome = (F.when(F.col("fields") == 0, F.lit("empty"))
+               .when(F.col("meal_subject").isNull(), F.lit("not_found"))
+               .when(~(F.col("time_readable") & F.col("numbers_fit")), F.lit("rejected"))
+               .otherwise(F.lit("updated")))
     return parsed_changes(found).withColumn(
-        "fields", (fields + F.col("time_sent").cast("int")).cast("int"))
+        "fields", (fields + F.col("time_sent").cast("int")).cast("int")).withColumn("outcome", outcome)
 
 
 def patch_outcomes(meals: DataFrame, changes: DataFrame, subjects: DataFrame) -> DataFrame:
     """Per distinct patch: how many fields it sends and whether it updated, found no meal,
     was empty or was rejected."""
-    p = _patches(changes, meals, subjects)
-    outcome = (F.when(F.col("fields") == 0, F.lit("empty"))
-               .when(F.col("meal_subject").isNull(), F.lit("not_found"))
-               .when(~(F.col("time_readable") & F.col("numbers_fit")), F.lit("rejected"))
-               .otherwise(F.lit("updated")))
-    return p.select("change_id", "meal_id", "subject_id", "fields", outcome.alias("outcome"))
+    return classify_patches(changes, meals, subjects).select(
+        "change_id", "meal_id", "subject_id", "fields", "outcome")
 
 
 def patch_meals(meals: DataFrame, changes: DataFrame, subjects: DataFrame) -> DataFrame:
-    """Stored meals with their valid patches applied in ``seq``, ``change_id`` order.
+    """Stored meals with their valid patches applied in ``seq``, ``change_id`` order."""
+    return with_patches(distinct_meals(meals), folded_patches(classify_patches(changes, meals, subjects)))
+
+
+def folded_patches(patches: DataFrame) -> DataFrame:
+    """What the valid ones of classified patches leave of each meal, one row per meal.
 
-    Per field, the value of the last valid patch that sends it wins (a NULL
-    never clears a value); patches are folded per meal with ``max_by`` and
-    joined once to the meals.
+    Per field, the value of the last patch that sends it wins; a null never clears a value.
     """
-    p = _patches(changes, meals, subjects).filter(
-        F.col("meal_subject").isNotNull() & F.col("time_readable") & F.col("numbers_fit")
-        & (F.col("fields") > 0))
+    p = patches.filter(F.col("outcome") == "updated")
     order = F.struct("seq", "change_id")
     value = {c: (_rounded(c) if c in NUMBER_TYPES else F.col(c)) for c in EDITABLE}
-    folded = p.groupBy("meal_id").agg(
+    return p.groupBy("meal_id").agg(
         *[F.max_by(value[c], F.when(F.col(c).isNotNull(), order)).alias(f"new_{c}") for c in EDITABLE],
         F.max_by(F.col("parsed_time"), F.when(F.col("time_sent"), order)).alias("new_meal_time"),
         F.count_if(F.col("time_sent")).alias("times_sent"))
-    base = distinct_meals(meals)
-    out = base.join(folded, "meal_id", "left")
+
+
+def with_patches(meals: DataFrame, folded: DataFrame) -> DataFrame:
+    """``meals``, each id once, with the values of :func:`folded_patches`."""
+    out = meals.join(folded, "meal_id", "left")
     cols = []
     for name in MEALS.fieldNames():
         if name in EDITABLE:

@@ -40,8 +40,11 @@ def refreshed_days(meals: DataFrame, day_notes: DataFrame, subjects: DataFrame)
     totals = daily_totals(days, SUMMARY_NUTRIENTS, on_plan=True,
                           extra_aggs=[F.max("logged_at").alias("last_logged")],
                           extra_columns=["logged_at"])
-    notes = latest_day_notes(day_notes)
-    both = totals.join(notes, ["subject_id", "day"], "full_outer")
+    return _day_values(totals.join(latest_day_notes(day_notes), ["subject_id", "day"], "full_outer"))
+
+
+def _day_values(both: DataFrame) -> DataFrame:
+    """Summary values from day totals joined with the day's ``note``; either may be missing."""
     return both.select(
         "subject_id", "day", *summary_values(both),
         F.col("note.trained").alias("trained"), F.col("note.workout_notes").alias("workout_notes"),
@@ -104,6 +107,20 @@ def rebuild_daily_summaries(daily_summaries: DataFrame, meals: DataFrame, day_no
     return _merge(daily_summaries, refreshed_days(meals, day_notes, subjects), COMPUTED)
 
 
+def refresh_summaries(daily_summaries: DataFrame, days: DataFrame, totals: DataFrame,
+                      day_notes: DataFrame) -> DataFrame:
+    """Stored summaries with every computed column of the given ``days(subject_id, day)`` renewed.
+
+    ``totals`` are those of ``days`` that have meals; a stored day without any gets zeros.  A day
+    that was not stored gets a summary if it has a meal or a note.  Other days stay as stored.
+    """
+    key = ["subject_id", "day"]
+    known = daily_summaries.select("subject_id", F.col("summary_date").alias("day"), F.lit(True).alias("known"))
+    both = (days.join(totals, key, "left").join(latest_day_notes(day_notes), key, "left").join(known, key, "left")
+            .filter("known OR meals IS NOT NULL OR note IS NOT NULL"))
+    return _merge(daily_summaries, _day_values(both), COMPUTED)
+
+
 DRIFT_CHECKED = ["total_calories", "total_protein_g", "total_carbs_g", "total_fat_g",
                  "total_fiber_g", "meals_total", "meals_on_plan"]
 

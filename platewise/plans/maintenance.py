@@ -10,7 +10,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.operators import adhoc, erasure, ingest, mutations, quality
+from platewise.operators import adhoc, erasure, feed, ingest, mutations, quality
+from platewise.operators.meals import distinct_meals
 from platewise.plans.common import append_new, stored_rows, write_snapshot
 from platewise.sources.schemas import TABLE_SCHEMAS
 from platewise.sources.tables import Tables, load_table
@@ -27,10 +28,10 @@ def ingest_meals(spark: SparkSession, tables_dir: str, appended_path: str | None
     appended_path = appended_path or new_output_path(spark, "meals_appended")
     earlier = stored_rows(spark, appended_path, TABLE_SCHEMAS["meals"])
     stored = t.meals.select("meal_id").unionByName(earlier.select("meal_id"))
-    accepted = ingest.ingest_meals(t.meal_changes, t.subjects, stored)
-    rejected = ingest.rejected_meal_adds(t.meal_changes, t.subjects, stored)
-    added = write_snapshot(spark, accepted, "meal_adds")
-    write_snapshot(spark, rejected, "meal_add_quarantine")
+    classified = write_snapshot(
+        spark, ingest.classify_meal_adds(t.meal_changes, t.subjects, stored), "meal_adds")
+    added = ingest.accepted_adds(classified)
+    write_snapshot(spark, ingest.rejected_adds(classified), "meal_add_quarantine")
     added.write.mode("append").parquet(appended_path)
     return added
 
@@ -38,11 +39,30 @@ def ingest_meals(spark: SparkSession, tables_dir: str, appended_path: str | None
 def patch_meals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the patched meals as a new snapshot, with each patch's outcome beside it."""
     t = Tables(spark, tables_dir)
-    patched = write_snapshot(spark, ingest.patch_meals(t.meals, t.meal_changes, t.subjects),
-                             "meals_patched")
-    write_snapshot(spark, ingest.patch_outcomes(t.meals, t.meal_changes, t.subjects),
-                   "meal_patch_outcomes")
-    return patched
+    outcomes = write_snapshot(spark, ingest.classify_patches(t.meal_changes, t.meals, t.subjects),
+                              "meal_patch_outcomes")
+    return write_snapshot(spark, ingest.with_patches(
+        distinct_meals(t.meals), ingest.folded_patches(outcomes)), "meals_patched")
+
+
+def apply_meal_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply additions and corrections in one order and refresh the day summaries they touch.
+
+    Writes the final meals, the summaries and the rejected calls.  Returns how many meals,
+    calories and grams of protein each touched day had before and has now.
+    """
+    t = Tables(spark, tables_dir)
+    adds = write_snapshot(spark, ingest.classify_meal_adds(t.meal_changes, t.subjects, t.meals), "feed_adds")
+    added = write_snapshot(spark, feed.first_adds(adds), "feed_meals_added")
+    patches = write_snapshot(spark, feed.patches_in_order(t.meal_changes, t.meals, added, t.subjects), "feed_patches")
+    write_snapshot(spark, feed.rejected_calls(adds, patches), "feed_quarantine")
+    folded = write_snapshot(spark, ingest.folded_patches(patches), "feed_corrections")
+    final = write_snapshot(spark, feed.final_meals(t.meals, added, folded), "meals")
+    days = write_snapshot(spark, feed.touched_days(t.meals, final, added, folded, t.subjects), "feed_days")
+    after = write_snapshot(spark, feed.totals_on(days, final, t.subjects), "feed_totals")
+    write_snapshot(spark, mutations.refresh_summaries(t.daily_summaries, days, after, t.day_notes),
+                   "daily_summaries")
+    return feed.before_and_after(days, feed.totals_on(days, t.meals, t.subjects), after)
 
 
 def patch_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
