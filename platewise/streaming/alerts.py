@@ -24,7 +24,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from platewise.operators.alerts import EPISODE_COLUMNS, apply_alert_batch, replay_alerts
 from platewise.sources.schemas import ALERT_EVENTS
-from platewise.streaming.store import latest_per_key, read_epochs, write_epoch
+from platewise.streaming.store import (
+    keep_snapshot,
+    latest_per_key,
+    read_epochs,
+    read_state,
+    write_epoch,
+)
 
 KEYS = ["subject_id", "nutrient"]
 KEY_BUCKETS = 64
@@ -47,7 +53,7 @@ def _bucket() -> F.Column:
 
 
 def _current(spark, path, schema, buckets, keys, before):
-    stored = read_epochs(spark, path, schema, before=before, partition_columns=[BUCKET]) \
+    stored = read_state(spark, path, schema, before=before, partition_columns=[BUCKET]) \
         .filter(F.col("key_bucket").isin(buckets))
     return latest_per_key(stored.join(keys, [*KEYS, "key_bucket"], "left_semi"), KEYS)
 
@@ -92,6 +98,8 @@ def start(event_stream: DataFrame, store_dir: str, checkpoint_dir: str,
                 F.col("last_new"), F.coalesce(F.col("applied"), F.col("last_new"))).alias("last"))
             write_epoch(positions, position_dir, epoch_id, partition_by=["key_bucket"])
             status.unpersist()
+            keep_snapshot(spark, episode_dir, EPISODES, KEYS, epoch_id, [BUCKET])
+            keep_snapshot(spark, position_dir, POSITIONS, KEYS, epoch_id, [BUCKET])
         arrived.unpersist()
         keyed.unpersist()
 
@@ -103,5 +111,5 @@ def start(event_stream: DataFrame, store_dir: str, checkpoint_dir: str,
 
 def current_episodes(spark: SparkSession, store_dir: str, episode_schema=EPISODES) -> DataFrame:
     """Episodes of every key, from the latest epoch that wrote it."""
-    eps = read_epochs(spark, f"{store_dir}/episodes", episode_schema, partition_columns=[BUCKET])
+    eps = read_state(spark, f"{store_dir}/episodes", episode_schema, partition_columns=[BUCKET])
     return latest_per_key(eps, KEYS).select(*EPISODE_COLUMNS)

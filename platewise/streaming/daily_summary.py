@@ -17,7 +17,7 @@ from platewise.functions.time import local_date
 from platewise.operators.meals import effective_instant, with_zone
 from platewise.operators.nutrition import (
     SUMMARY_COLUMNS, SUMMARY_NUTRIENTS, summary_values, with_notes)
-from platewise.streaming.store import latest_per_key, read_epochs, write_epoch
+from platewise.streaming.store import keep_snapshot, latest_per_key, read_state, write_epoch
 
 
 def running_day_totals(meal_stream: DataFrame, subjects: DataFrame) -> DataFrame:
@@ -37,6 +37,7 @@ def start(meal_stream: DataFrame, subjects: DataFrame, store_dir: str, checkpoin
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
         write_epoch(batch, f"{store_dir}/touched", epoch_id)
+        keep_snapshot(batch.sparkSession, f"{store_dir}/touched", batch.schema, ["subject_id", "day"], epoch_id)
 
     writer = (totals.writeStream.outputMode("update").foreachBatch(upsert)
               .option("checkpointLocation", checkpoint_dir))
@@ -47,7 +48,7 @@ def start(meal_stream: DataFrame, subjects: DataFrame, store_dir: str, checkpoin
 def current_summaries(spark: SparkSession, store_dir: str, day_notes: DataFrame,
                       totals_schema) -> DataFrame:
     """The stored summaries: latest totals per day, derived columns and the day's note."""
-    touched = read_epochs(spark, f"{store_dir}/touched", totals_schema)
+    touched = read_state(spark, f"{store_dir}/touched", totals_schema)
     latest = latest_per_key(touched, ["subject_id", "day"])
     out = latest.select("subject_id", "day", *summary_values(latest))
     return with_notes(out, day_notes).withColumnRenamed("day", "summary_date").select(*SUMMARY_COLUMNS)

@@ -4,6 +4,9 @@
 with overwrite.  A batch replayed after a failure has the same epoch id and
 the same input, so it rewrites the same folder: sinks are idempotent.  The
 current state of a key is read from the latest epoch that wrote it.
+
+Every so many epochs that state is also written as a snapshot, so a read goes
+through one snapshot and the few epochs after it, however long a stream runs.
 """
 
 from __future__ import annotations
@@ -16,6 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+#: Epochs from one snapshot to the next.
+SNAPSHOT_EVERY = 20
+
+
 def epoch_path(base: str, epoch_id: int) -> str:
     return f"{base}/epoch={epoch_id}"
 
@@ -40,7 +47,9 @@ def read_epochs(spark: SparkSession, base: str, schema: T.StructType,
                         + [T.StructField("epoch", T.LongType())])
     try:
         df = spark.read.schema(full).option("basePath", base).parquet(base)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], full)
     if before is not None:
         df = df.filter(F.col("epoch") < before)
@@ -49,6 +58,35 @@ def read_epochs(spark: SparkSession, base: str, schema: T.StructType,
     return df
 
 
+def snapshot_base(base: str) -> str:
+    return f"{base}_snapshots"
+
+
+def read_state(spark: SparkSession, base: str, schema: T.StructType, before: int | None = None,
+               partition_columns: Sequence[T.StructField] = ()) -> DataFrame:
+    """Rows that may be the current state of a key, with their ``epoch``: the latest snapshot
+    and all epochs after it (optionally only ids < before)."""
+    snapshots = read_epochs(spark, snapshot_base(base), schema, before=before, partition_columns=partition_columns)
+    newest = snapshots.agg(F.max("epoch")).first()[0]
+    epochs = read_epochs(spark, base, schema, before=before, partition_columns=partition_columns)
+    if newest is None:
+        return epochs
+    return snapshots.filter(F.col("epoch") == newest).unionByName(epochs.filter(F.col("epoch") > newest))
+
+
+def keep_snapshot(spark: SparkSession, base: str, schema: T.StructType, keys: Sequence[str], epoch_id: int,
+                  partition_columns: Sequence[T.StructField] = (), every: int | None = None) -> None:
+    """Write the state after ``epoch_id`` as a snapshot if one is due.
+
+    A replayed batch writes the same snapshot again.
+    """
+    if (epoch_id + 1) % (every or SNAPSHOT_EVERY):
+        return
+    state = read_state(spark, base, schema, before=epoch_id, partition_columns=partition_columns).unionByName(
+        read_epochs(spark, base, schema, partition_columns=partition_columns).filter(F.col("epoch") == epoch_id))
+    write_epoch(latest_per_key(state, keys), snapshot_base(base), epoch_id, [c.name for c in partition_columns])
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of the newest epoch that wrote each key."""
     newest = F.max("epoch").over(Window.partitionBy(*keys))
