@@ -12,7 +12,8 @@ from tests.helpers import frame, utc
 def test_adhoc_query_reads_every_table(spark, data_root):
     df = adhoc.adhoc_query(spark, f"{data_root}/sf0.01",
                            "SELECT count(*) AS n FROM meals WHERE subject_id = :s", {"s": 4242})
-    assert df.first().n >= 0
+    meals = spark.read.parquet(f"{data_root}/sf0.01/meals.parquet").select("subject_id").toPandas()
+    assert df.first().n == (meals["subject_id"] == 4242).sum() > 0
     names = {t.name for t in spark.catalog.listTables() if t.isTemporary}
     assert set(S.TABLE_SCHEMAS) <= names
 
