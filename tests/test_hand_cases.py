@@ -6,6 +6,7 @@ Every meal, measurement, session and call below is made up for the test.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
 
 import pytest
@@ -132,6 +133,26 @@ def test_replay_resolve_first(spark):
     assert (eps[2].weeks_below, eps[2].is_active, eps[2].first_flagged_at) == (1, True, D(2026, 1, 5))
 
 
+def test_alert_report_is_complete_json(spark):
+    calls = [(1, 1, D(2026, 6, 7), "sodio_mg", "raise", None), (1, 2, D(2026, 6, 14), "sodio_mg", "raise", "less ham"),
+             (1, 3, D(2026, 5, 1), "outro_mg", "raise", None), (1, 4, D(2026, 6, 10), "outro_mg", "resolve", None),
+             (1, 5, D(2026, 3, 1), "ferro_mg", "raise", None), (1, 6, D(2026, 4, 1), "ferro_mg", "resolve", None),
+             (2, 1, D(2026, 3, 1), "ferro_mg", "resolve", None), (3, 1, D(2026, 7, 1), "ferro_mg", "raise", None)]
+    events = frame(spark, S.ALERT_EVENTS, [
+        {"event_id": i, "subject_id": s, "seq": n, "event_date": d, "nutrient": k, "action": a, "suggestion": t,
+         "received_at": utc("2026-07-02T00:00:00")} for i, (s, n, d, k, a, t) in enumerate(calls)])
+    found = {r.subject_id: json.loads(r.report) for r in alerts.alert_report(events, "2026-06-30").collect()}
+    assert set(found) == {1, 2}  # the third subject has no call yet
+    assert found[2] == {"alertas_ativos": [], "alertas_resolvidos_recentes": []}
+    threshold = alerts.DEFAULT_THRESHOLDS["sodio_mg"]
+    assert found[1]["alertas_ativos"] == [{
+        "nutrient": "sodio_mg", "weeks_below": 2, "escalation_threshold": threshold,
+        "escalation_level": "red_flag" if threshold == 2 else "reforco", "last_suggestion": "less ham",
+        "first_flagged_at": "2026-06-07", "last_reviewed_at": "2026-06-14"}]
+    assert [(e["nutrient"], e["episode"], e["weeks_below"], e["resolved_at"])
+            for e in found[1]["alertas_resolvidos_recentes"]] == [("outro_mg", 1, 1, "2026-06-10")]
+
+
 def test_measurement_reminders_boundary(spark, subjects):
     more = subjects.unionByName(frame(spark, S.SUBJECTS, [
         {"subject_id": 2, "handle": "b", "signed_up_at": utc("2025-01-01T00:00:00")},

@@ -10,8 +10,6 @@ from zoneinfo import ZoneInfo
 
 import pyarrow.parquet as pq
 import pytest
-from helpers import frame, utc
-from test_bruteforce import expected_time, fits
 
 from platewise.operators import feed, ingest, mutations
 from platewise.operators.ingest import EDITABLE, NUMBER_TYPES, TEXT_LIMITS
@@ -20,6 +18,8 @@ from platewise.plans.common import write_snapshot
 from platewise.session import new_output_path
 from platewise.sources.schemas import DAILY_SUMMARIES, DAY_NOTES, MEAL_CHANGES, MEALS, SUBJECTS
 from platewise.sources.tables import Tables
+from tests.helpers import frame, utc
+from tests.test_bruteforce import expected_time, fits
 
 
 def rounded(name, value):
