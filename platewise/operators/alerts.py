@@ -80,17 +80,21 @@ def episode_groups(ev: DataFrame, order: list[Column], order_struct: Column,
     Rows exist for every k with a raise or a resolve (``raises`` 0 when only
     a resolve).
     """
-    keyed = _with_episode_key(ev, order, block).withColumn("_ord", order_struct)
+    return _grouped_calls(_with_episode_key(ev, order, block), KEYS, order_struct)
+
+
+def _grouped_calls(keyed: DataFrame, keys: list[str], order_struct: Column) -> DataFrame:
     is_raise = F.col("action") == "raise"
-    raise_ord = F.when(is_raise, F.col("_ord"))
-    out = keyed.groupBy(*KEYS, "k").agg(
+    raise_ord = F.when(is_raise, order_struct)
+    out = keyed.groupBy(*keys, "k").agg(
         F.count_if(is_raise).alias("raises"),
         F.min_by("event_date", raise_ord).alias("first_flagged_at"),
         F.max_by(F.struct("suggestion", "event_date"), raise_ord).alias("_last"),
-        F.max(F.when(F.col("action") == "resolve", F.col("event_date"))).alias("resolved_at"))
-    return out.select(*KEYS, "k", "raises", "first_flagged_at",
+        F.max(F.when(F.col("action") == "resolve", F.col("event_date"))).alias("resolved_at"),
+        F.count_if(F.col("action") == "resolve").alias("resolves"))
+    return out.select(*keys, "k", "raises", "first_flagged_at",
                       F.col("_last.suggestion").alias("last_suggestion"),
-                      F.col("_last.event_date").alias("last_reviewed_at"), "resolved_at")
+                      F.col("_last.event_date").alias("last_reviewed_at"), "resolved_at", "resolves")
 
 
 def finish_episodes(df: DataFrame, thresholds: dict | None = None) -> DataFrame:
@@ -108,8 +112,11 @@ def finish_episodes(df: DataFrame, thresholds: dict | None = None) -> DataFrame:
 def replay_events(ev: DataFrame, order: list[Column], order_struct: Column,
                   block: Column, thresholds: dict | None = None) -> DataFrame:
     """Episodes from already de-duplicated events under the given order."""
-    groups = episode_groups(ev, order, order_struct, block).filter(F.col("raises") > 0)
-    numbered = groups.withColumn(
+    return _numbered_episodes(episode_groups(ev, order, order_struct, block), thresholds)
+
+
+def _numbered_episodes(groups: DataFrame, thresholds: dict | None = None) -> DataFrame:
+    numbered = groups.filter(F.col("raises") > 0).withColumn(
         "episode", F.row_number().over(Window.partitionBy(*KEYS).orderBy("k")))
     return finish_episodes(numbered.withColumnRenamed("raises", "weeks_below"), thresholds)
 
@@ -128,6 +135,35 @@ def replay_alerts(events: DataFrame, thresholds: dict | None = None) -> DataFram
     return replay_events(distinct_events(events), order, order_struct, block, thresholds)
 
 
+def summarize_blocks(events: DataFrame) -> DataFrame:
+    """What each ``(subject_id, nutrient, block)`` of calls does, on its own.
+
+    ``events`` holds all calls of each block it touches.  ``k`` counts the block's resolves
+    before a group of raises.  :func:`episodes_from_blocks` puts blocks together, so a
+    late call changes the summary of its own block only.
+    """
+    keys = [*KEYS, "block"]
+    before = Window.partitionBy(*keys).orderBy("seq", "event_id").rowsBetween(Window.unboundedPreceding, -1)
+    resolves = F.count_if(F.col("action") == "resolve").over(before)
+    return _grouped_calls(distinct_events(events).withColumn("k", resolves), keys, F.struct("seq", "event_id"))
+
+
+def episodes_from_blocks(blocks: DataFrame, thresholds: dict | None = None) -> DataFrame:
+    """Every episode, from the summaries of all blocks of calls.
+
+    The last group of a block stays open and goes on in the next block.
+    """
+    earlier = Window.partitionBy(*KEYS).orderBy("block").rangeBetween(Window.unboundedPreceding, -1)
+    resolves = F.coalesce(F.sum("resolves").over(earlier), F.lit(0))
+    raised = F.when(F.col("raises") > 0, F.col("block"))
+    groups = blocks.withColumn("k", F.col("k") + resolves).groupBy(*KEYS, "k").agg(
+        F.sum("raises").alias("raises"),
+        F.min_by("first_flagged_at", raised).alias("first_flagged_at"),
+        F.max_by(F.struct("last_suggestion", "last_reviewed_at"), raised).alias("last"),
+        F.max("resolved_at").alias("resolved_at"))
+    return _numbered_episodes(groups.select("*", "last.*").drop("last"), thresholds)
+
+
 def alert_trace(events: DataFrame, thresholds: dict | None = None) -> DataFrame:
     """For each raise: weeks, threshold and level of its episode right after it."""
     order, order_struct, block = _seq_order()

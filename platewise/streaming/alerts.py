@@ -1,18 +1,12 @@
 """Alert episodes kept current as raise and resolve calls stream in.
 
-Calls may arrive late (below a key's already-applied ``seq``) or twice.  The
-stream de-duplicates calls (state on ``event_id``) and appends them to an
-event log bucketed by key.  Per micro-batch, for each touched
-``(subject_id, nutrient)``:
+Calls may arrive days late or twice.  Spark's state store keeps the distinct calls of every
+``(subject_id, nutrient)`` in blocks of sequence numbers, so a busy key is many small
+states.  A micro-batch reads and changes the state of its own blocks only, summarizes
+these blocks anew and writes the summaries; it never reads what earlier batches wrote.
+A call that comes late changes its own block, wherever the key has got to since.
 
-* keys whose new calls all come after what was applied are merged
-  incrementally into their stored episodes (``apply_alert_batch``), at a cost
-  that grows with the batch and those keys' episodes;
-* keys that received a late call are replayed from their log, with the same
-  distributed replay as the batch job.
-
-Episodes and each key's last applied position are written per epoch
-(idempotent on replay) and read back as the latest epoch per key.
+Reports put the summaries together into episodes (:func:`current_episodes`).
 """
 
 from __future__ import annotations
@@ -22,94 +16,37 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from platewise.operators.alerts import EPISODE_COLUMNS, apply_alert_batch, replay_alerts
-from platewise.sources.schemas import ALERT_EVENTS
-from platewise.streaming.store import (
-    keep_snapshot,
-    latest_per_key,
-    read_epochs,
-    read_state,
-    write_epoch,
-)
+from platewise.operators.alerts import KEYS, episodes_from_blocks, summarize_blocks
+from platewise.streaming.store import keep_snapshot, latest_per_key, read_state, write_epoch
 
-KEYS = ["subject_id", "nutrient"]
-KEY_BUCKETS = 64
-BUCKET = T.StructField("key_bucket", T.IntegerType())
-EPISODES = T.StructType([
-    T.StructField("subject_id", T.LongType()), T.StructField("nutrient", T.StringType()),
-    T.StructField("episode", T.IntegerType()), T.StructField("first_flagged_at", T.DateType()),
-    T.StructField("weeks_below", T.IntegerType()), T.StructField("escalation_threshold", T.IntegerType()),
-    T.StructField("escalation_level", T.StringType()), T.StructField("last_suggestion", T.StringType()),
-    T.StructField("last_reviewed_at", T.DateType()), T.StructField("resolved_at", T.DateType()),
-    T.StructField("is_active", T.BooleanType())])
-POSITIONS = T.StructType([
+#: Sequence numbers in one block of a key's calls.
+BLOCK = 512
+BLOCK_KEYS = [*KEYS, "block"]
+SUMMARIES = T.StructType([
     T.StructField("subject_id", T.LongType()), T.StructField("nutrient", T.StringType()),
-    T.StructField("last", T.StructType([T.StructField("seq", T.LongType()),
-                                        T.StructField("event_id", T.LongType())]))])
-
-
-def _bucket() -> F.Column:
-    return F.pmod(F.xxhash64(*KEYS), F.lit(KEY_BUCKETS)).cast("int")
-
-
-def _current(spark, path, schema, buckets, keys, before):
-    stored = read_state(spark, path, schema, before=before, partition_columns=[BUCKET]) \
-        .filter(F.col("key_bucket").isin(buckets))
-    return latest_per_key(stored.join(keys, [*KEYS, "key_bucket"], "left_semi"), KEYS)
+    T.StructField("block", T.LongType()), T.StructField("k", T.LongType()),
+    T.StructField("raises", T.LongType()), T.StructField("first_flagged_at", T.DateType()),
+    T.StructField("last_suggestion", T.StringType()), T.StructField("last_reviewed_at", T.DateType()),
+    T.StructField("resolved_at", T.DateType()), T.StructField("resolves", T.LongType())])
 
 
 def start(event_stream: DataFrame, store_dir: str, checkpoint_dir: str,
           available_now: bool = True) -> StreamingQuery:
-    distinct = event_stream.dropDuplicates(["event_id"])
-    log_dir = f"{store_dir}/log"
-    episode_dir, position_dir = f"{store_dir}/episodes", f"{store_dir}/positions"
-
-    def apply(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        keyed = batch.withColumn("key_bucket", _bucket()).persist()
-        write_epoch(keyed, log_dir, epoch_id, partition_by=["key_bucket"])
-        arrived = keyed.groupBy(*KEYS, "key_bucket").agg(
-            F.min(F.struct("seq", "event_id")).alias("first_new"),
-            F.max(F.struct("seq", "event_id")).alias("last_new")).persist()
-        buckets = [r[0] for r in arrived.select("key_bucket").distinct().collect()]
-        if buckets:
-            touched = arrived.select(*KEYS, "key_bucket")
-            applied = _current(spark, position_dir, POSITIONS, buckets, touched, epoch_id) \
-                .select(*KEYS, F.col("last").alias("applied"))
-            status = arrived.join(applied, KEYS, "left").withColumn(
-                "late", F.coalesce(F.col("first_new") < F.col("applied"), F.lit(False))).persist()
-            late_keys = status.filter("late").select(*KEYS, "key_bucket")
-            in_order = status.filter(~F.col("late")).select(*KEYS, "key_bucket")
+    """Follow a stream of alert calls; a restart with the same folders goes on where it stopped."""
+    call = F.struct("seq", "event_id", "action", "event_date", "suggestion")
+    calls = event_stream.groupBy(*KEYS, F.floor(F.col("seq") / BLOCK).alias("block")).agg(
+        F.collect_set(call).alias("calls"))
 
-            log = read_epochs(spark, log_dir, ALERT_EVENTS, through=epoch_id,
-                              partition_columns=[BUCKET]).filter(F.col("key_bucket").isin(buckets))
-            replayed = replay_alerts(log.join(late_keys, [*KEYS, "key_bucket"], "left_semi")
-                                     .select(*ALERT_EVENTS.fieldNames()))
-            stored = _current(spark, episode_dir, EPISODES, buckets, in_order, epoch_id) \
-                .select(*EPISODE_COLUMNS).persist()
-            fresh = keyed.join(in_order, [*KEYS, "key_bucket"], "left_semi") \
-                .select(*ALERT_EVENTS.fieldNames()).persist()
-            merged = apply_alert_batch(stored, fresh)
-            episodes = replayed.unionByName(merged).withColumn("key_bucket", _bucket())
-            write_epoch(episodes, episode_dir, epoch_id, partition_by=["key_bucket"])
-            stored.unpersist()
-            fresh.unpersist()
-            positions = status.select(*KEYS, "key_bucket", F.greatest(
-                F.col("last_new"), F.coalesce(F.col("applied"), F.col("last_new"))).alias("last"))
-            write_epoch(positions, position_dir, epoch_id, partition_by=["key_bucket"])
-            status.unpersist()
-            keep_snapshot(spark, episode_dir, EPISODES, KEYS, epoch_id, [BUCKET])
-            keep_snapshot(spark, position_dir, POSITIONS, KEYS, epoch_id, [BUCKET])
-        arrived.unpersist()
-        keyed.unpersist()
+    def write(changed: DataFrame, epoch_id: int) -> None:
+        write_epoch(summarize_blocks(changed.select(*BLOCK_KEYS, F.inline("calls"))), store_dir, epoch_id)
+        keep_snapshot(changed.sparkSession, store_dir, SUMMARIES, BLOCK_KEYS, epoch_id)
 
-    writer = (distinct.writeStream.outputMode("append").foreachBatch(apply)
+    writer = (calls.writeStream.outputMode("update").foreachBatch(write)
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def current_episodes(spark: SparkSession, store_dir: str, episode_schema=EPISODES) -> DataFrame:
-    """Episodes of every key, from the latest epoch that wrote it."""
-    eps = read_state(spark, f"{store_dir}/episodes", episode_schema, partition_columns=[BUCKET])
-    return latest_per_key(eps, KEYS).select(*EPISODE_COLUMNS)
+def current_episodes(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Episodes of every key, from the latest summary of each block of its calls."""
+    return episodes_from_blocks(latest_per_key(read_state(spark, store_dir, SUMMARIES), BLOCK_KEYS))
