@@ -53,6 +53,12 @@ def weights_by_date(body_metrics: DataFrame) -> DataFrame:
             .agg(F.max_by("weight_kg", "measurement_id").alias("weight_kg")))
 
 
+def believable_weights(body_metrics: DataFrame, low: int = 20, high: int = 300) -> DataFrame:
+    """One weight per subject and date, repaired; those still outside the limits are left out."""
+    weight = F.col("weight_kg")
+    return weights_by_date(repaired_weights(body_metrics, low, high).filter((weight >= low) & (weight < high)))
+
+
 def weight_asof(body_metrics: DataFrame, start, end) -> DataFrame:
     """Per subject and probe day: latest weight on or before it, and the weighing before that.
 

@@ -13,9 +13,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from platewise.functions.asof import latest_before
 from platewise.functions.constants import REQUIRED_SPLIT_GROUPS
 from platewise.functions.time import as_date, week_start
 from platewise.functions.windows import row_number_within
+from platewise.operators.body import believable_weights
 
 PLAN_COLUMNS = ["plan_id", "subject_id", "created_at", "days_per_week_min", "days_per_week_max",
                 "split_type", "cardio_days", "is_active", "notes"]
@@ -259,3 +261,35 @@ def muscle_balance(workouts: DataFrame, workout_sets: DataFrame, exercises: Data
         total("sets", F.col("main")).alias("primary_sets"),
         total("sets", ~F.col("main")).alias("secondary_sets"),
         total("volume", F.col("main")).cast("decimal(27,2)").alias("volume"))
+
+
+def relative_strength(workouts: DataFrame, workout_sets: DataFrame, body_metrics: DataFrame) -> DataFrame:
+    """Per subject and exercise: the heaviest load relative to what the subject weighed then.
+
+    Subjects are ranked within each exercise.  The ratio has four decimals, so an exercise
+    has few different ones however many people do it; ranks come from their counts.
+    """
+    exercise, best = ["subject_id", "exercise_id"], ["ratio", "before", "first_set"]
+    loads = sets_with_sessions(
+        workout_sets.filter("exercise_id IS NOT NULL AND weight_kg IS NOT NULL"), workouts.filter(done())
+    ).groupBy(*exercise, "workout_date", "weight_kg").agg(F.min("set_id").alias("set_id"))
+    days = loads.select("subject_id", F.col("workout_date").alias("measurement_date")).distinct()
+    weighed = latest_before(days, believable_weights(body_metrics), ["subject_id"], "measurement_date").select(
+        "subject_id", F.col("measurement_date").alias("workout_date"), F.col("latest.weight_kg").alias("body_kg"))
+    # In whole hundredths of a kilogram, so that halves round up exactly.
+    load, body = (F.col("weight_kg") * 100).cast("long"), (F.col("body_kg") * 100).cast("long")
+    ratio = F.floor((load * 20000 + body).cast("decimal(20,0)") / (body * 2)).cast("long")
+    rated = loads.join(weighed.filter("body_kg IS NOT NULL"), ["subject_id", "workout_date"]).select(
+        *exercise, "workout_date", F.col("weight_kg").alias("load_kg"), "body_kg", ratio.alias("ratio"),
+        (-F.datediff("workout_date", F.lit("1970-01-01"))).alias("before"), (-F.col("set_id")).alias("first_set"))
+    top = rated.groupBy(*exercise).agg(F.max_by(
+        F.struct("workout_date", "load_kg", "body_kg", "ratio"), F.struct(*best)).alias("top")).select(
+        *exercise, "top.*")
+    counts = top.groupBy("exercise_id", "ratio").agg(F.count(F.lit(1)).alias("n"))
+    whole = Window.partitionBy("exercise_id")
+    above = whole.orderBy(F.col("ratio").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = counts.select("exercise_id", "ratio", (F.coalesce(F.sum("n").over(above), F.lit(0)) + 1).alias("rank"),
+                          F.sum("n").over(whole).alias("subjects"))
+    return top.join(ranks, ["exercise_id", "ratio"]).select(
+        *exercise, "workout_date", "load_kg", "body_kg",
+        (F.col("ratio") / F.lit(10000).cast("decimal(5,0)")).cast("decimal(8,4)").alias("ratio"), "rank", "subjects")

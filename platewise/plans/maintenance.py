@@ -10,9 +10,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.operators import adhoc, erasure, feed, ingest, mutations, quality
+from platewise.operators import adhoc, catalog, erasure, feed, ingest, mutations, quality
 from platewise.operators.meals import distinct_meals
 from platewise.plans.common import append_new, stored_rows, write_snapshot
+from platewise.sources.files import DAMAGED, read_csv_files, read_json_files
 from platewise.sources.schemas import TABLE_SCHEMAS
 from platewise.sources.tables import Tables, load_table
 from platewise.session import new_output_path
@@ -36,6 +37,22 @@ def ingest_meals(spark: SparkSession, tables_dir: str, appended_path: str | None
     return added
 
 
+def load_meal_files(spark: SparkSession, csv_path: str, json_path: str,
+                    stored_path: str | None = None) -> DataFrame:
+    """Append the meals of comma-separated and JSON files to the table at ``stored_path``.
+
+    Returns the added meals.  Those stored earlier are not added again, so a load can be
+    repeated.  Damaged entries go to quarantine with their text as found.
+    """
+    schema = TABLE_SCHEMAS["meals"]
+    read = write_snapshot(spark, read_csv_files(spark, csv_path, schema).unionByName(
+        read_json_files(spark, json_path, schema)), "meal_files_read")
+    damaged = F.col(DAMAGED).isNotNull()
+    write_snapshot(spark, read.filter(damaged).select(DAMAGED), "meal_file_quarantine")
+    return append_new(spark, distinct_meals(read.filter(~damaged).drop(DAMAGED)), "meal_id",
+                      stored_path or new_output_path(spark, "meals_loaded"), "meals_from_files")
+
+
 def patch_meals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the patched meals as a new snapshot, with each patch's outcome beside it."""
     t = Tables(spark, tables_dir)
@@ -90,6 +107,21 @@ def flatten_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.flatten_sets(t.workout_logs, t.exercises)
 
 
+def merge_exercises(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge catalog entries that name the same exercise, so that its records stay together.
+
+    Writes the merged catalog, the sets with their new ids, and which entry went into which.
+    Returns each set's stored and new id with the name of its entry.
+    """
+    t = Tables(spark, tables_dir)
+    merged = write_snapshot(spark, catalog.merged_entries(t.exercises), "exercise_entries")
+    write_snapshot(spark, merged.filter("exercise_id != merged_into"), "exercises_merged")
+    entries = write_snapshot(spark, catalog.merged_catalog(t.exercises, merged), "exercises")
+    sets = write_snapshot(spark, catalog.relinked_sets(t.workout_sets, merged, entries), "sets_relinked")
+    write_snapshot(spark, sets.select(*t.workout_sets.columns), "workout_sets")
+    return sets.select("set_id", "stored_exercise_id", "exercise_id", "catalog_name")
+
+
 def ingest_workouts(spark: SparkSession, tables_dir: str, stored_dir: str | None = None) -> DataFrame:
     """Append session headers, their flattened sets and the new catalog names.
 
@@ -99,14 +131,14 @@ def ingest_workouts(spark: SparkSession, tables_dir: str, stored_dir: str | None
     """
     t = Tables(spark, tables_dir)
     stored_dir = stored_dir or new_output_path(spark, "training_log")
-    catalog = t.exercises.select("exercise_id", "name", "muscle_group", "equipment")
-    catalog = catalog.unionByName(stored_rows(spark, f"{stored_dir}/exercises", catalog.schema))
-    resolved = write_snapshot(spark, ingest.resolve_exercises(t.workout_logs, catalog),
+    known = t.exercises.select("exercise_id", "name", "muscle_group", "equipment")
+    known = known.unionByName(stored_rows(spark, f"{stored_dir}/exercises", known.schema))
+    resolved = write_snapshot(spark, ingest.resolve_exercises(t.workout_logs, known),
                               "exercise_resolution")
     new_entries = resolved.filter(F.col("is_new")).select(
         "exercise_id", "name", "muscle_group", "equipment")
     append_new(spark, new_entries, "exercise_id", f"{stored_dir}/exercises", "exercise_additions")
-    append_new(spark, ingest.flatten_sets(t.workout_logs, catalog, resolved), "workout_id",
+    append_new(spark, ingest.flatten_sets(t.workout_logs, known, resolved), "workout_id",
                f"{stored_dir}/workout_sets", "workout_sets_added")
     return append_new(spark, ingest.ingest_workouts(t.workout_logs, t.subjects), "workout_id",
                       f"{stored_dir}/workouts", "workouts_added")

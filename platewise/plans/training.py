@@ -64,3 +64,8 @@ def muscle_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly sets and volume per subject and muscle."""
     t = Tables(spark, tables_dir)
     return ops.muscle_balance(t.workouts, t.workout_sets, t.exercises)
+
+
+def relative_strength(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return ops.relative_strength(t.workouts, t.workout_sets, t.body_metrics)
