@@ -22,3 +22,13 @@ def fits(value: Column, rounded: Column) -> Column:
 def pct_of(total: Column, target: float) -> Column:
     """100 * total / target as an unrounded double."""
     return total.cast("double") * F.lit(100.0) / F.lit(float(target))
+
+
+def divided_half_up(dividend: Column, divisor: Column) -> Column:
+    """The nearest long to a quotient of whole numbers, halves away from zero.
+
+    Exact for a positive ``divisor`` and products below 2^53, unlike rounding a double.
+    """
+    twice = F.abs(dividend) * 2 + divisor
+    whole = (twice - twice % (divisor * 2)) / (divisor * 2)
+    return (F.signum(dividend.cast("double")) * whole).cast("long")

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -227,3 +228,57 @@ def weight_trend_population(body_metrics: DataFrame, first_week_end, last_week_e
         F.count_if(F.col("rounded") < -band).alias("losing"),
         F.count_if(F.col("rounded").between(-band, band)).alias("stable"),
         F.avg("slope").alias("mean_slope_kg_per_week"))
+
+
+def intake_before(weighings: DataFrame, meals: DataFrame, subjects: DataFrame) -> DataFrame:
+    """``subject_id, day, sodium, carbs`` for weighings with both in the three days before.
+
+    Means per meal with a value, like those of :func:`pre_weigh_intake`, but only for the
+    given ``subject_id, day``.
+    """
+    columns = {"sodium_mg": "sodium", "carbs_g": "carbs"}
+    daily = daily_totals(meals_on_days(meals, subjects, strict=True, columns=list(columns)), list(columns),
+                         extra_aggs=[F.count(c).alias(f"n_{c}") for c in columns])
+    spread = daily.select("subject_id", *columns, *[f"n_{c}" for c in columns], F.explode(
+        F.sequence(F.date_add("day", 1), F.date_add("day", 3))).alias("day"))
+    sums = spread.join(weighings, ["subject_id", "day"], "left_semi").groupBy("subject_id", "day").agg(
+        *[F.sum(c).cast("double").alias(c) for c in columns], *[F.sum(f"n_{c}").alias(f"n_{c}") for c in columns])
+    return sums.filter(" AND ".join(f"n_{c} > 0" for c in columns)).select(
+        "subject_id", "day", *[(F.col(c) / F.col(f"n_{c}")).alias(name) for c, name in columns.items()])
+
+
+def weight_changes(body_metrics: DataFrame, meals: DataFrame, subjects: DataFrame) -> DataFrame:
+    """Each change between two weighings, with the changes of sodium and carbs eaten before them."""
+    order = Window.partitionBy("subject_id").orderBy("measurement_date")
+    weighed = weights_by_date(repaired_weights(body_metrics)).select(
+        "subject_id", F.col("measurement_date").alias("day"), "weight_kg",
+        F.lag("measurement_date").over(order).alias("previous_day"),
+        F.lag("weight_kg").over(order).alias("previous_kg"))
+    intake = intake_before(weighed.select("subject_id", "day"), meals, subjects)
+    before = intake.select("subject_id", F.col("day").alias("previous_day"), F.col("sodium").alias("sodium_before"),
+                           F.col("carbs").alias("carbs_before"))
+    return weighed.join(intake, ["subject_id", "day"]).join(before, ["subject_id", "previous_day"]).select(
+        "subject_id", "day", "previous_day",
+        (F.col("weight_kg") - F.col("previous_kg")).cast("decimal(6,2)").alias("change_kg"),
+        (F.col("sodium") - F.col("sodium_before")).alias("sodium_change"),
+        (F.col("carbs") - F.col("carbs_before")).alias("carbs_change"))
+
+
+def split_by_water(changes: DataFrame) -> DataFrame:
+    """Split ``change_kg`` into what goes with salt and carbs, probably water, and the rest.
+
+    A least-squares fit over all rows gives the change per day, per mg of sodium and per g
+    of carbs (``a``, ``b``, ``c``).  Only its sums leave the executors.  If they don't
+    determine the three numbers, these and both parts are null.
+    """
+    causes = [F.datediff("day", "previous_day").cast("double"), F.col("sodium_change"), F.col("carbs_change")]
+    sums = changes.agg(*[F.sum(x * y) for x in causes for y in [*causes, F.col("change_kg").cast("double")]]).first()
+    moments = np.array([np.nan if v is None else v for v in sums], float).reshape(3, 4)
+    size = np.sqrt(np.diagonal(moments))
+    fit = [None] * 3
+    if (size > 0).all() and np.linalg.matrix_rank(moments[:, :3] / np.outer(size, size), tol=1e-9) == 3:
+        fit = (np.linalg.solve(moments[:, :3] / np.outer(size, size), moments[:, 3] / size) / size).tolist()
+    a, b, c = (F.lit(v).cast("double") for v in fit)
+    water = b * F.col("sodium_change") + c * F.col("carbs_change")
+    return changes.select("*", water.alias("water_kg"), (F.col("change_kg").cast("double") - water).alias("other_kg"),
+                          a.alias("a"), b.alias("b"), c.alias("c"))

@@ -8,11 +8,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise.functions.constants import ALERT_NUTRIENTS
+from platewise.functions.numeric import divided_half_up
 from platewise.functions.time import as_date
 from platewise.operators.approx import description_key
 from platewise.operators.meals import distinct_meals, distinct_meals_on_days, meals_on_days
 from platewise.sources.schemas import NUTRIENT_COLUMNS, NUTRIENT_TYPES
 
+#: What a portion's weight may refer to: raw, cooked or frozen food.
+PORTION_BASES = ["peso_cru", "peso_cozido", "peso_congelado"]
+
 
 def complete_nutrients(meals: DataFrame) -> DataFrame:
     """Every meal once, its missing nutrients taken from the median of the same food.
@@ -59,3 +63,32 @@ def nutrient_sources(meals: DataFrame, subjects: DataFrame, as_of, days: int = 2
     return first.join(totals, ["subject_id", "nutrient"]).select(
         "subject_id", "nutrient", "rank", "food", "meals", "amount",
         (F.col("amount").cast("double") / F.col("total").cast("double")).alias("share"))
+
+
+def portion_audit(meals: DataFrame) -> DataFrame:
+    """Whether each weighed meal has the calories that its food has on the stated basis.
+
+    Calories per 100 g are compared with the median of the same food for each basis.  The
+    nearest one wins; among equally near ones the stated basis does.  Work is done in whole
+    thousandths, so that ties are exact.
+    """
+    calories, weight = ((F.col(c) * 100).cast("long") for c in ("calories", "portion_weight_g"))
+    weighed = distinct_meals(meals.filter("calories IS NOT NULL AND portion_weight_g > 0").select(
+        "meal_id", description_key(F.col("description")).alias("food"), "portion_basis",
+        (divided_half_up(calories * 10000, weight) * 10).alias("density")))
+    typical = weighed.filter(F.col("portion_basis").isin(PORTION_BASES)).groupBy("food").agg(*[
+        F.median(F.when(F.col("portion_basis") == basis, F.col("density"))).cast("long").alias(basis)
+        for basis in PORTION_BASES])
+    choices = F.array_compact(F.array(*[
+        F.when(F.col(basis).isNotNull(), F.struct(
+            F.abs(F.col("density") - F.col(basis)).alias("distance"),
+            (~F.coalesce(F.col("portion_basis") == basis, F.lit(False))).alias("not_stated"),
+            F.lit(i).alias("place"), F.lit(basis).alias("basis"), F.col(basis).alias("typical")))
+        for i, basis in enumerate(PORTION_BASES)]))
+    stated = F.coalesce(F.col("portion_basis").isin(PORTION_BASES), F.lit(False))
+    return weighed.join(typical, "food").withColumn("nearest", F.array_min(choices)).select(
+        "meal_id", "food", "portion_basis", (F.col("density") / 1000).cast("decimal(12,2)").alias("density"),
+        F.col("nearest.basis").alias("nearest_basis"),
+        (F.col("nearest.typical") / 1000).cast("decimal(13,3)").alias("typical_density"),
+        F.when(~stated, "missing").when(F.col("portion_basis") == F.col("nearest.basis"), "ok")
+        .otherwise("doubtful").alias("status"))

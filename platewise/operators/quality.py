@@ -26,52 +26,76 @@ TEXT_LIMITS = {
     "body_metrics": {"bmi_class": 50, "metabolic_risk": 50, "body_fat_class": 50, "amc_class": 50},
 }
 
-# Tables whose subject_id must exist in ``subjects``.
-SUBJECT_TABLES = ["meals", "day_notes", "daily_summaries", "body_metrics", "workouts",
-                  "training_plans"]
-
-
-def _issues(table: str, rows: DataFrame, reason: str) -> DataFrame:
-    return rows.select(F.lit(table).alias("table_name"),
-                       F.col(ROW_ID[table]).cast("long").alias("row_id"),
-                       F.lit(reason).alias("reason"))
-
-
-def validate_tables(tables: dict[str, DataFrame]) -> DataFrame:
-    """Every offending row as ``(table_name, row_id, reason)``, once per reason."""
-    found = []
-    subject_ids = tables["subjects"].select("subject_id").distinct()
-    for name, df in tables.items():
-        rid = ROW_ID[name]
-        dup = df.groupBy(rid).count().filter(F.col("count") > 1)
-        found.append(_issues(name, dup, "duplicate_id"))
-        limits = TEXT_LIMITS.get(name, {})
-        if limits:
-            too_long = reduce(lambda a, b: a | b,
-                              [F.coalesce(F.length(c) > n, F.lit(False)) for c, n in limits.items()])
-            found.append(_issues(name, df.filter(too_long), "too_long"))
-        if name in SUBJECT_TABLES:
-            unknown = df.join(subject_ids, "subject_id", "left_anti")
-            found.append(_issues(name, unknown, "unknown_subject"))
-    summaries = tables["daily_summaries"]
-    shared = summaries.groupBy("subject_id", "summary_date").agg(
-        F.count_distinct("summary_id").alias("ids")).filter(F.col("ids") > 1)
-    found.append(_issues("daily_summaries", summaries.join(
-        shared.select("subject_id", "summary_date"), ["subject_id", "summary_date"], "left_semi"),
-        "duplicate_day"))
-    sets = tables["workout_sets"]
-    found.append(_issues("workout_sets", sets.join(
-        tables["workouts"].select("workout_id"), "workout_id", "left_anti"), "unknown_workout"))
-    found.append(_issues("workout_sets", sets.filter(F.col("exercise_id").isNotNull()).join(
-        tables["exercises"].select("exercise_id"), "exercise_id", "left_anti"), "unknown_exercise"))
-    return reduce(DataFrame.unionByName, found).distinct()
-
-
-def clean_rows(table: str, df: DataFrame, issues: DataFrame) -> DataFrame:
-    """Rows of ``table`` with no listed issue; of a repeated row, one stays."""
-    bad = issues.filter((F.col("table_name") == table) & (F.col("reason") != "duplicate_id")).select(
-        F.col("row_id").alias(ROW_ID[table])).distinct()
-    return df.join(bad, ROW_ID[table], "left_anti").select(*df.columns).dropDuplicates([ROW_ID[table]])
+# Ids that must exist in another table: reason, id column and that table.
+PARENTS = {name: [("unknown_subject", "subject_id", "subjects")] for name in (
+    "meals", "day_notes", "daily_summaries", "body_metrics", "workouts", "training_plans")}
+PARENTS["workout_sets"] = [("unknown_workout", "workout_id", "workouts"),
+                           ("unknown_exercise", "exercise_id", "exercises")]
+# Ids that may be missing.
+OPTIONAL = {"exercise_id"}
+
+
+def shared_days(daily_summaries: DataFrame) -> DataFrame:
+    """``subject_id, summary_date`` of days that have several summaries."""
+    day = ["subject_id", "summary_date"]
+    return daily_summaries.groupBy(*day).agg(
+        F.min("summary_id").alias("low"), F.max("summary_id").alias("high")).filter("low != high").select(*day)
+
+
+def checked_rows(name: str, tables: dict[str, DataFrame]) -> DataFrame:
+    """Every row of a table with its ``reasons`` for not passing, its ``copies`` and ``state``.
+
+    All reasons come from one scan of the whole rows, joined with the ids they refer to.
+    ``state`` is ``clean``, ``faulty``, or ``repeated`` where other rows have the same id;
+    :func:`settled_copies` decides about these.
+    """
+    df = tables[name]
+    columns, row_id = df.columns, ROW_ID[name]
+    reasons = [F.when(reduce(lambda a, b: a | b, [F.coalesce(F.length(c) > n, F.lit(False)) for c, n in
+                                                  TEXT_LIMITS.get(name, {}).items()], F.lit(False)), "too_long")]
+    lookups = [(reason, [column], tables[other].select(column).distinct(), False)
+               for reason, column, other in PARENTS.get(name, [])]
+    if name == "daily_summaries":
+        lookups.append(("duplicate_day", ["subject_id", "summary_date"], shared_days(df), True))
+    lookups.append(("duplicate_id", [row_id], df.groupBy(row_id).count().filter("count > 1").select(row_id), True))
+    for reason, keys, ids, is_fault in lookups:
+        ids = ids.select(*[F.col(k).alias(f"{reason}_{k}") for k in keys], F.lit(True).alias(reason))
+        null_safe = reason == "duplicate_id"
+        df = df.join(ids, reduce(lambda a, b: a & b, [
+            F.col(k).eqNullSafe(F.col(f"{reason}_{k}")) if null_safe else F.col(k) == F.col(f"{reason}_{k}")
+            for k in keys]), "left")
+        fault = F.col(reason).isNotNull() if is_fault else F.col(reason).isNull()
+        if keys[0] in OPTIONAL:
+            fault &= F.col(keys[0]).isNotNull()
+        reasons.append(F.when(fault, reason))
+    found = F.array_compact(F.array(*reasons))
+    state = (F.when(F.array_contains("reasons", "duplicate_id"), "repeated")
+             .when(F.size("reasons") > 0, "faulty").otherwise("clean"))
+    return df.select(*columns, found.alias("reasons"), F.lit(1).cast("long").alias("copies")).withColumn("state", state)
+
+
+def settled_copies(name: str, repeated: DataFrame) -> DataFrame:
+    """Rows with repeated ids as ``clean`` or ``faulty`` ones.
+
+    Of a row stored several times one copy passes, unless it has another fault.  Different
+    rows with the same id don't pass.  Equal faulty rows are one with their number in ``copies``.
+    """
+    row_id = ROW_ID[name]
+    columns = [c for c in repeated.columns if c not in ("copies", "state")]
+    rows = repeated.groupBy(*columns).agg(F.sum("copies").alias("copies"))
+    versions = rows.groupBy(F.col(row_id).alias("same_id")).agg(F.count(F.lit(1)).alias("versions"))
+    passes = F.when((F.col("versions") == 1) & (F.size("reasons") == 1), 1).otherwise(0)
+    split = F.array(F.struct(passes.cast("long").alias("copies"), F.lit("clean").alias("state")),
+                    F.struct((F.col("copies") - passes).alias("copies"), F.lit("faulty").alias("state")))
+    return rows.join(versions, F.col(row_id).eqNullSafe(F.col("same_id"))).select(
+        *columns, F.inline(split)).filter("copies > 0")
+
+
+def listed_faults(name: str, checked: DataFrame) -> DataFrame:
+    """``table_name, row_id, reason`` for every row with a fault, once for each reason."""
+    return checked.filter("state != 'clean'").select(
+        F.lit(name).alias("table_name"), F.col(ROW_ID[name]).cast("long").alias("row_id"),
+        F.explode("reasons").alias("reason")).distinct()
 
 
 def table_inventory(tables: dict[str, DataFrame]) -> DataFrame:

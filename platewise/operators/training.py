@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from platewise.functions.asof import latest_before
 from platewise.functions.constants import REQUIRED_SPLIT_GROUPS
+from platewise.functions.numeric import divided_half_up
 from platewise.functions.time import as_date, week_start
 from platewise.functions.windows import row_number_within
 from platewise.operators.body import believable_weights
@@ -278,7 +279,7 @@ def relative_strength(workouts: DataFrame, workout_sets: DataFrame, body_metrics
         "subject_id", F.col("measurement_date").alias("workout_date"), F.col("latest.weight_kg").alias("body_kg"))
     # In whole hundredths of a kilogram, so that halves round up exactly.
     load, body = (F.col("weight_kg") * 100).cast("long"), (F.col("body_kg") * 100).cast("long")
-    ratio = F.floor((load * 20000 + body).cast("decimal(20,0)") / (body * 2)).cast("long")
+    ratio = divided_half_up(load * 10000, body)
     rated = loads.join(weighed.filter("body_kg IS NOT NULL"), ["subject_id", "workout_date"]).select(
         *exercise, "workout_date", F.col("weight_kg").alias("load_kg"), "body_kg", ratio.alias("ratio"),
         (-F.datediff("workout_date", F.lit("1970-01-01"))).alias("before"), (-F.col("set_id")).alias("first_set"))

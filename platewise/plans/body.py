@@ -81,3 +81,10 @@ def maintenance_calories(spark: SparkSession, tables_dir: str, as_of="2026-06-30
     """The daily calories at which each subject's weight would hold."""
     t = Tables(spark, tables_dir)
     return energy.maintenance_calories(t.meals, t.subjects, t.body_metrics, as_of, days, kcal_per_kg)
+
+
+def weight_swings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Changes between weighings, split into probable water and the rest."""
+    t = Tables(spark, tables_dir)
+    return ops.split_by_water(write_snapshot(
+        spark, ops.weight_changes(t.body_metrics, t.meals, t.subjects), "weight_changes"))

@@ -7,7 +7,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.operators import adhoc, catalog, erasure, feed, ingest, mutations, quality
@@ -197,13 +197,30 @@ def purge_workouts(spark: SparkSession, tables_dir: str, cutoff="2026-01-01") ->
     return sets
 
 
-def validate_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """List offending rows, write them to quarantine and a clean copy of each table."""
+def validate_tables(spark: SparkSession, tables_dir: str, checked_dir: str | None = None) -> DataFrame:
+    """List every row that breaks a rule, with the reason.
+
+    Each table is written to its own folder under ``checked_dir``: rows that pass in
+    ``state=clean``, the others with their reasons in ``state=faulty``.  Rows with
+    repeated ids, as found, stay beside them in ``state=repeated``.  ``validation_report``
+    says how many rows each table has and how many passed at once, counted while writing.
+    """
     tables = {name: load_table(spark, tables_dir, name) for name in quality.ROW_ID}
-    issues = write_snapshot(spark, quality.validate_tables(tables), "quarantine")
-    for name, df in tables.items():
-        write_snapshot(spark, quality.clean_rows(name, df, issues), f"clean/{name}")
-    return issues
+    checked_dir = checked_dir or new_output_path(spark, "checked")
+    faults, counts = [], []
+    for name in tables:
+        path, seen = f"{checked_dir}/{name}", Observation()
+        rows = quality.checked_rows(name, tables)
+        rows.observe(seen, F.count(F.lit(1)).alias("rows"), F.count_if(F.col("state") == "clean").alias("clean")) \
+            .write.partitionBy("state").parquet(path)
+        counts.append((name, seen.get["rows"], seen.get["clean"]))
+        checked = spark.read.schema(rows.schema).parquet(path)
+        faults.append(quality.listed_faults(name, checked))
+        quality.settled_copies(name, checked.filter("state = 'repeated'")).write.mode("append") \
+            .partitionBy("state").parquet(path)
+    write_snapshot(spark, spark.createDataFrame(counts, "table_name string, stored_rows long, clean_rows long"),
+                   "validation_report")
+    return write_snapshot(spark, reduce(DataFrame.unionByName, faults), "faults")
 
 
 def table_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:

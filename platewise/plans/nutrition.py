@@ -125,3 +125,8 @@ def nutrient_sources(spark: SparkSession, tables_dir: str, as_of="2026-06-30", d
     """The five foods that supplied most of each alert nutrient, per subject."""
     t = Tables(spark, tables_dir)
     return foods.nutrient_sources(t.meals, t.subjects, as_of, days)
+
+
+def portion_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Meals whose calories do not fit the stated basis of their weight, and those that do."""
+    return foods.portion_audit(Tables(spark, tables_dir).meals)

@@ -9,7 +9,7 @@ from platewise.functions.components import connected_components
 from platewise.functions.parsing import parse_time_text
 from platewise.operators import alerts, body, quality, training
 from platewise.plans import alerts as alert_jobs
-from platewise.sources.schemas import ALERT_EVENTS, BODY_METRICS, EXERCISES, MEALS
+from platewise.sources.schemas import ALERT_EVENTS, BODY_METRICS, EXERCISES, MEALS, SUBJECTS
 from tests.helpers import frame, utc
 
 
@@ -50,10 +50,12 @@ def test_calls_of_one_instant_count_in_whichever_batch_they_come(spark):
 
 def test_a_repeated_meal_stays_once_in_the_clean_copy(spark):
     meal = {"meal_id": 1, "subject_id": 1, "description": "soup", "logged_at": utc("2026-05-01T08:00:00")}
-    meals = frame(spark, MEALS, [meal, meal, meal | {"meal_id": 2}])
-    issues = spark.createDataFrame([("meals", 1, "duplicate_id"), ("meals", 2, "too_long")],
-                                   "table_name string, row_id long, reason string")
-    assert [r["meal_id"] for r in quality.clean_rows("meals", meals, issues).collect()] == [1]
+    meals = frame(spark, MEALS, [meal, meal, meal | {"meal_id": 2, "meal_type": "x" * 51}])
+    subjects = frame(spark, SUBJECTS, [{"subject_id": 1}])
+    checked = quality.checked_rows("meals", {"meals": meals, "subjects": subjects})
+    settled = quality.settled_copies("meals", checked.filter("state = 'repeated'"))
+    clean = checked.unionByName(settled).filter("state = 'clean'")
+    assert [r["meal_id"] for r in clean.collect()] == [1]
 
 
 def test_a_long_chain_is_one_component(spark):
