@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise.functions.constants import ALERT_NUTRIENTS
@@ -18,6 +19,14 @@ from platewise.sources.schemas import NUTRIENT_COLUMNS, NUTRIENT_TYPES
 PORTION_BASES = ["peso_cru", "peso_cozido", "peso_congelado"]
 
 
+def typical_values(meals: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per ``food``: the median of each column as ``typical_<column>``, and the number of ``meals``."""
+    return meals.filter("food IS NOT NULL").groupBy("food").agg(
+        # Three decimals hold the mean of two stored values exactly; the second cast rounds half up.
+        *[F.median(c).cast("decimal(12,3)").cast(NUTRIENT_TYPES[c]).alias(f"typical_{c}") for c in columns],
+        F.count(F.lit(1)).alias("meals"))
+
+
 def complete_nutrients(meals: DataFrame) -> DataFrame:
     """Every meal once, its missing nutrients taken from the median of the same food.
 
@@ -28,10 +37,7 @@ def complete_nutrients(meals: DataFrame) -> DataFrame:
     """
     once = distinct_meals(meals.select("meal_id", "subject_id", "description", *NUTRIENT_COLUMNS))
     once = once.withColumn("food", description_key(F.col("description")))
-    typical = once.filter("food IS NOT NULL").groupBy("food").agg(
-        # Three decimals hold the mean of two stored values exactly; the second cast rounds half up.
-        *[F.median(c).cast("decimal(12,3)").cast(NUTRIENT_TYPES[c]).alias(f"typical_{c}")
-          for c in NUTRIENT_COLUMNS])
+    typical = typical_values(once, NUTRIENT_COLUMNS)
     joined = once.join(typical, "food", "left")
     filled = F.array_compact(F.array(*[
         F.when(F.col(c).isNull() & F.col(f"typical_{c}").isNotNull(), F.lit(c))
@@ -92,3 +98,71 @@ def portion_audit(meals: DataFrame) -> DataFrame:
         (F.col("nearest.typical") / 1000).cast("decimal(13,3)").alias("typical_density"),
         F.when(~stated, "missing").when(F.col("portion_basis") == F.col("nearest.basis"), "ok")
         .otherwise("doubtful").alias("status"))
+
+
+#: Levels of calorie ranges: the highest spans all values that a meal can have, in hundredths.
+CALORIE_LEVELS = 24
+
+
+def covering_ranges(low: Column, high: Column) -> Column:
+    """The fewest aligned ranges that make up ``low`` to ``high``, as ``(level, place)``.
+
+    A range of level n holds 2^n whole numbers and begins at a multiple of that.
+    """
+    def step(state: Column, level: Column) -> Column:
+        first, end = state["first"], state["end"]
+        some = first < end
+        at_first, at_end = some & (first % 2 == 1), some & (end % 2 == 1)
+        found = F.array_compact(F.array(
+            F.when(at_first, F.struct(level.alias("level"), first.alias("place"))),
+            F.when(at_end & (first + at_first.cast("long") < end),
+                   F.struct(level.alias("level"), (end - 1).alias("place")))))
+        return F.struct(F.floor((first + at_first.cast("long")) / 2).alias("first"), F.floor(end / 2).alias("end"),
+                        F.concat(state["ranges"], found).alias("ranges"))
+
+    start = F.struct(low.cast("long").alias("first"), (high + 1).cast("long").alias("end"),
+                     F.expr("CAST(array() AS array<struct<level: int, place: bigint>>)").alias("ranges"))
+    return F.aggregate(F.sequence(F.lit(0), F.lit(CALORIE_LEVELS)), start, step, lambda state: state["ranges"])
+
+
+def food_swaps(alerts: DataFrame, meals: DataFrame, subjects: DataFrame, as_of, days: int = 28,
+               top: int = 3, least_meals: int = 5) -> DataFrame:
+    """For each open alert: which usual foods to replace by which food of similar calories.
+
+    A replacement has 0.9 to 1.1 times the calories and the best typical value of the
+    nutrient.  The best food of every aligned calorie range is worked out once; a food then
+    looks into the few ranges that make up its own, so foods are never paired with each other.
+    """
+    end = as_date(as_of)
+    columns = {key: column for key, column, _ in ALERT_NUTRIENTS}
+    once = distinct_meals(meals.select("meal_id", "description", "calories", *columns.values())).withColumn(
+        "food", description_key(F.col("description")))
+    typical = typical_values(once, ["calories", *columns.values()]).filter("typical_calories IS NOT NULL").select(
+        "food", "meals", (F.col("typical_calories") * 100).cast("long").alias("calories"), F.inline(F.array(*[
+            F.struct(F.lit(key).alias("nutrient"), F.col(f"typical_{column}").cast("decimal(9,2)").alias("value"))
+            for key, column in columns.items()]))).filter("value IS NOT NULL")
+    better = F.when(F.col("nutrient") == "sodio_mg", -F.col("value")).otherwise(F.col("value"))
+    typical = typical.withColumn("value", better)
+    best = typical.filter(F.col("meals") >= least_meals).select(
+        "nutrient", (-F.col("value")).alias("worth"), "food", "calories",
+        F.explode(F.sequence(F.lit(0), F.lit(CALORIE_LEVELS))).alias("level")).groupBy(
+        "nutrient", "level", F.expr("shiftright(calories, level)").alias("place")).agg(
+        F.min(F.struct("worth", "food")).alias("best"))
+
+    eaten = distinct_meals_on_days(meals_on_days(
+        meals, subjects, end - dt.timedelta(days=days - 1), end, columns=["description"]))
+    own = eaten.groupBy("subject_id", description_key(F.col("description")).alias("food")).agg(
+        F.count(F.lit(1)).alias("times"))
+    wanted = own.join(alerts.select("subject_id", "nutrient"), "subject_id")
+    low, high = F.ceil(F.col("calories") * 9 / 10), F.floor(F.col("calories") * 11 / 10)
+    swaps = (wanted.select("food", "nutrient").distinct().join(typical.drop("meals"), ["food", "nutrient"])
+             .select("food", "nutrient", "value", F.inline(covering_ranges(low, high)))
+             .join(best, ["nutrient", "level", "place"])
+             .groupBy("food", "nutrient", "value").agg(F.min("best").alias("best"))
+             .select("food", "nutrient", F.col("best.food").alias("replacement"),
+                     (-F.col("best.worth") - F.col("value")).cast("decimal(9,2)").alias("gain"))
+             .filter("gain > 0"))
+    order = Window.partitionBy("subject_id", "nutrient").orderBy(F.desc(F.col("gain") * F.col("times")), "food")
+    return wanted.join(swaps, ["food", "nutrient"]).withColumn("rank", F.row_number().over(order)).filter(
+        F.col("rank") <= top).select(
+        "subject_id", "nutrient", "rank", "food", F.col("times").alias("meals"), "replacement", "gain")

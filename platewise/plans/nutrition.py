@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.operators import foods
+from platewise.operators import alerts, foods
 from platewise.operators import meals as meal_ops
 from platewise.operators import nutrition as ops
 from platewise.plans.common import write_snapshot
@@ -130,3 +130,10 @@ def nutrient_sources(spark: SparkSession, tables_dir: str, as_of="2026-06-30", d
 def portion_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Meals whose calories do not fit the stated basis of their weight, and those that do."""
     return foods.portion_audit(Tables(spark, tables_dir).meals)
+
+
+def food_swaps(spark: SparkSession, tables_dir: str, as_of="2026-06-30", days: int = 28) -> DataFrame:
+    """For each open alert, which usual foods to replace by which others of similar calories."""
+    t = Tables(spark, tables_dir)
+    open_alerts = alerts.active_alerts(alerts.episodes_as_of(t.alert_events, as_of))
+    return foods.food_swaps(open_alerts, t.meals, t.subjects, as_of, days)
