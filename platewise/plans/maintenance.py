@@ -211,13 +211,15 @@ def validate_tables(spark: SparkSession, tables_dir: str, checked_dir: str | Non
     for name in tables:
         path, seen = f"{checked_dir}/{name}", Observation()
         rows = quality.checked_rows(name, tables)
-        rows.observe(seen, F.count(F.lit(1)).alias("rows"), F.count_if(F.col("state") == "clean").alias("clean")) \
+        rows.observe(seen, F.count(F.lit(1)).alias("rows"), F.count_if(F.col("state") == "clean").alias("clean"),
+                     F.count_if(F.col("state") == "repeated").alias("repeated")) \
             .write.partitionBy("state").parquet(path)
         counts.append((name, seen.get["rows"], seen.get["clean"]))
         checked = spark.read.schema(rows.schema).parquet(path)
         faults.append(quality.listed_faults(name, checked))
-        quality.settled_copies(name, checked.filter("state = 'repeated'")).write.mode("append") \
-            .partitionBy("state").parquet(path)
+        if seen.get["repeated"]:
+            quality.settled_copies(name, checked.filter("state = 'repeated'")).write.mode("append") \
+                .partitionBy("state").parquet(path)
     write_snapshot(spark, spark.createDataFrame(counts, "table_name string, stored_rows long, clean_rows long"),
                    "validation_report")
     return write_snapshot(spark, reduce(DataFrame.unionByName, faults), "faults")
