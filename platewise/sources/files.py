@@ -1,5 +1,7 @@
 """Tables that arrive as comma-separated or JSON files, with damaged entries set apart.
 
+Files may be compressed, as their names' endings tell (``.gz``); one task reads each of those.
+
 Store the rows with all columns before using them: Spark does not look for damage in
 columns that a query leaves out.
 """
