@@ -14,6 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from platewise.llm.storage import return_free_memory
+
 Compare = Callable[[list, np.ndarray, np.ndarray], np.ndarray]
 
 
@@ -116,6 +118,8 @@ def links_between(rows: DataFrame, compare: Compare) -> DataFrame:
             waiting = rows.iloc[starts[-1]:]
         if waiting is not None:
             yield finish(waiting, [0, len(waiting)])
+        del waiting
+        return_free_memory()
 
     member = rows.select("node", "copies", "keys", "payload", F.inline("buckets")).withColumn(
         "block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))

@@ -15,7 +15,9 @@ from platewise.functions.components import connected_components
 from platewise.llm.links import intersections, links_between, shared_buckets
 from platewise.llm.storage import (
     from_sortable,
+    in_small_steps,
     keyed,
+    return_free_memory,
     same_document,
     sortable,
     stored,
@@ -30,8 +32,6 @@ RECALL = 0.999
 ROWS_PER_BLOCK = 1000
 SHINGLES_PER_BLOCK = 500_000
 KEPT_WORDS = 50_000
-#: Texts worked on before their results leave the Python worker.
-ROWS_PER_STEP = 100
 
 
 def prefix_length(trees: int, label: int, similarity: float, recall: float) -> int:
@@ -86,8 +86,7 @@ def sketch(docs: DataFrame, words: int, trees: int, length: int) -> DataFrame:
     mix = random.integers(1, 2**63, (trees, length), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        steps = (batch[i:i + ROWS_PER_STEP] for batch in batches for i in range(0, len(batch), ROWS_PER_STEP))
-        for batch in steps:
+        for batch in in_small_steps(batches):
             nodes, sizes, keys = [], [], []
             for text in batch["text"]:
                 runs = shingles(text, words)
@@ -107,6 +106,7 @@ def sketch(docs: DataFrame, words: int, trees: int, length: int) -> DataFrame:
                 keys.append(prefix.view(np.int64))
             yield batch.drop(columns="text").assign(node=nodes, size=sizes, keys=keys)
         _HASHES.clear()
+        return_free_memory()
 
     return keyed(docs).mapInPandas(
         rows, "doc_id long, text_code binary, node binary, size int, keys array<long>")
@@ -141,10 +141,10 @@ def similar_documents(docs: DataFrame, words: int = WORDS, similarity: float = S
 
     @F.pandas_udf("binary")
     def payload(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            for start in range(0, len(texts), ROWS_PER_STEP):
-                yield texts[start:start + ROWS_PER_STEP].map(lambda text: shingles(text, words).tobytes())
+        for texts in in_small_steps(batches):
+            yield texts.map(lambda text: shingles(text, words).tobytes())
         _HASHES.clear()
+        return_free_memory()
 
     def compare(sets: list, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         sets = [np.frombuffer(s, np.uint64) for s in sets]

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.windows import row_number_within
-from platewise.llm.storage import stored
+from platewise.llm.storage import in_small_steps, stored
 from platewise.llm.tokens import token_ids, vocabulary_path
 
 CONTEXT = 2048
@@ -150,7 +150,7 @@ def pieces(docs: DataFrame, vocabulary: str | None = None, context: int = CONTEX
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = token_ids(path)
-        for batch in batches:
+        for batch in in_small_steps(batches):
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
                 ids = encoder.encode(text) + end

@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platewise.llm.storage import keyed, same_document, stored
+from platewise.llm.storage import in_small_steps, keyed, return_free_memory, same_document, stored
 
 RUN = 3
 LEAST_WORDS = 8
@@ -115,13 +115,11 @@ def sentence_runs(docs: DataFrame, run: int = RUN, least_words: int = LEAST_WORD
     run is; shorter ones repeat by chance.
     """
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in in_small_steps(batches):
             hashes = []
             for text in batch["text"]:
                 parts, _ = text_parts(text)
                 hashes.append(run_hashes(parts, *run_bounds(word_counts(parts), run, least_words)))
-            if not hashes:
-                continue
             lengths = [len(h) for h in hashes]
             yield pd.DataFrame({
                 "run": np.concatenate(hashes),
@@ -161,14 +159,17 @@ def without_repeated_spans(docs: DataFrame, run: int = RUN, least_words: int = L
     repeated = stored(repeated_runs(docs, run, least_words), "repeats")
 
     @F.pandas_udf("string")
-    def cut(texts: pd.Series, numbers: pd.Series) -> pd.Series:
+    def cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         def without(text: str | None, again: np.ndarray | None) -> str | None:
             if text is None or again is None:
                 return text
             parts, opening = text_parts(text)
             removed = repeated_parts(word_counts(parts), opening, again, run, least_words, passage)
             return "".join(s for i, s in enumerate(parts) if i not in removed)
-        return pd.Series([without(t, n) for t, n in zip(texts, numbers, strict=True)], dtype=object)
+        for texts, numbers in batches:
+            yield pd.Series([without(t, n) for t, n in zip(texts, numbers, strict=True)], dtype=object)
+            del texts, numbers
+            return_free_memory()
 
     joined = docs.join(repeated, same_document(docs, repeated), "left")
     return joined.select(*(cut(docs["text"], repeated["numbers"]).alias("text") if name == "text"

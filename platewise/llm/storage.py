@@ -2,6 +2,13 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
+from collections.abc import Iterator
+from typing import TypeVar
+
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +17,10 @@ from platewise.session import new_output_path
 
 #: Spark's setting for how much data goes to a Python worker at once.
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+#: Texts worked on before their results leave the Python worker.
+ROWS_PER_STEP = 100
+
+Rows = TypeVar("Rows", pd.DataFrame, pd.Series)
 
 
 def hand_over_in_small_batches(spark: SparkSession, size: str = "4m") -> None:
@@ -22,6 +33,28 @@ def hand_over_in_small_batches(spark: SparkSession, size: str = "4m") -> None:
         spark.conf.set(BATCH_SETTING, size)
 
 
+def return_free_memory() -> None:
+    """Give the memory that this process has freed back to the system.
+
+    Python workers live on after a task.  What they hoard is missing to the executor
+    while later stages run, also those without Python.
+    """
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it, and needs it
+    if trim:
+        trim(0)
+
+
+def in_small_steps(batches: Iterator[Rows]) -> Iterator[Rows]:
+    """All rows of ``batches``, a few at a time; after each batch, free memory is returned."""
+    for batch in batches:
+        for start in range(0, len(batch), ROWS_PER_STEP):
+            yield batch[start:start + ROWS_PER_STEP].copy()
+        del batch
+        return_free_memory()
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to shared storage and read back, which cuts its lineage."""
     spark = df.sparkSession

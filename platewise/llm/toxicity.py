@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platewise.llm.storage import stored
+from platewise.llm.storage import in_small_steps, stored
 
 WIDTHS = (4, 5, 6, 7)
 SLOTS = 1 << 20
@@ -48,7 +48,7 @@ class Classifier:
 
         @F.pandas_udf("double")
         def scores(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            for texts in batches:
+            for texts in in_small_steps(batches):
                 sums = np.zeros(len(texts))
                 for i, value in enumerate(texts):
                     slots = ngram_slots(value or "")
@@ -62,7 +62,7 @@ def class_counts(rows: DataFrame) -> DataFrame:
     """``slot, toxic, clean``: in how many texts of each class an n-gram occurs."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen = np.zeros((2, SLOTS), np.int64)
-        for batch in batches:
+        for batch in in_small_steps(batches):
             for text, toxic in zip(batch["text"], batch["toxic"], strict=True):
                 seen[int(toxic), np.unique(ngram_slots(text))] += 1
         slot = np.flatnonzero(seen.any(axis=0))
@@ -127,7 +127,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame,
     place[used["slot"]] = np.arange(len(used))
 
     def present(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in in_small_steps(batches):
             slots = (np.unique(s[ratios[s] != 0]) for s in map(ngram_slots, batch.pop("text")))
             yield batch.assign(slots=[s.astype("<u4").tobytes() for s in slots])
 
